@@ -80,7 +80,7 @@ def _parse(raw: Column, dtype, timestamp_format: str, strict: bool) -> Column:
     if isinstance(dtype, StringType):
         return raw
     if isinstance(dtype, DateType):
-        return F.to_date(raw, ISO_DATE) if strict else F.try_to_date(raw, F.lit(ISO_DATE))
+        return F.to_date(raw, ISO_DATE) if strict else F.try_to_date(raw, ISO_DATE)
     if isinstance(dtype, TimestampNTZType):
         return F.to_timestamp_ntz(raw, F.lit(timestamp_format)) if strict else F.try_to_timestamp(raw, F.lit(timestamp_format)).cast("timestamp_ntz")
     if isinstance(dtype, TimestampType):

@@ -53,6 +53,22 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     out.close()
 
 
+def read_marker(spark: SparkSession, path: str) -> str:
+    """Text of a small bookkeeping file (names starting with "_" are invisible to Spark readers)."""
+    p, fs = _path(spark, path)
+    stream = fs.open(p)
+    try:
+        reader = spark.sparkContext._jvm.java.io.BufferedReader(spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        lines = []
+        line = reader.readLine()
+        while line is not None:
+            lines.append(line)
+            line = reader.readLine()
+        return "\n".join(lines)
+    finally:
+        stream.close()
+
+
 def modified_ms(spark: SparkSession, path: str) -> int:
     """Latest modification time (ms) of a file or of any file below a folder."""
     p, fs = _path(spark, path)
