@@ -186,9 +186,6 @@ def align_series(spark: SparkSession, base_dir: str, symbols: list[str] | None =
     return align_closes(quotes, symbols)
 
 
-APPROX_YEARLY_MEDIAN_CLOSE_SQL = None  # An estimate: checked by rank tolerance in tests, not by SQL.
-
-
 def approx_yearly_median_close(spark: SparkSession, base_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate median adjusted close per symbol and year.
 

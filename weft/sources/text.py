@@ -81,20 +81,24 @@ def write_files_by_key(
     fmt: str = "text",
     order: list[str | Column] | None = None,
     options: dict | None = None,
+    keep: list[str] | None = None,
 ) -> None:
     """Write one file per distinct ``key`` value, named ``<value><ext>``, into ``path``.
 
     Rows are hash-partitioned by key and sorted within partitions by ``order``,
     written through ``partitionBy`` (one task per key, one file each), then the
-    files are moved out of the partition folders.  The key column itself is not
-    written.  ``path`` must not exist yet.
+    files are moved out of the partition folders.  Only ``keep`` columns (default:
+    all but the key) are written, so sort-only columns can be dropped.  ``path``
+    must not exist yet.
     """
     spark = df.sparkSession
     staging = f"{path}/_staging-{uuid.uuid4().hex[:8]}"
     sort_cols = [key] + list(order or [])
+    written = [c for c in (keep or [c for c in df.columns if c != key]) if c != key]
     (
         df.repartition(key)
         .sortWithinPartitions(*sort_cols)
+        .select(key, *written)
         .write.partitionBy(key)
         .format(fmt)
         .options(**(options or {}))
