@@ -10,15 +10,22 @@
 
 from __future__ import annotations
 
+import sys
+
 from collections import Counter
 from typing import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weft.operators.relational import top_k
 
+# Functions of this module run inside Python workers; ship them by value so the
+# workers need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def approx_distinct(df: DataFrame, keys: list[str], value: Column | str, out: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct count of ``value`` per key (relative standard deviation ``rsd``)."""

@@ -15,7 +15,7 @@ from weft.operators import records
 from weft.operators.relational import align_on_key, group_averages, group_stats, join_small
 from weft.plans.common import output_dir, publish_tsv
 from weft.session import read_table
-from weft.sources import fs
+from weft.sources import versioned
 
 QUOTE_COLUMNS = [
     "exchange", "symbol", "ymd", "price_open", "price_high", "price_low",
@@ -211,24 +211,13 @@ SELECT {", ".join(QUOTE_COLUMNS)} FROM (
 def merge_into_table(spark: SparkSession, table_dir: str, batch: DataFrame, keys: list[str], time_col: str, tie_break: list[str]) -> str:
     """Merge ``batch`` into the versioned Parquet table at ``table_dir``; returns the new version's path.
 
-    Each merge writes a complete new version folder ``v<N>`` and then records N
-    in ``_current``, so a reader never sees a half-written table and a failed
-    merge leaves the previous version intact.
+    Each merge writes a complete new version and then moves the ``_current``
+    marker, so a reader never sees a half-written table and a failed merge
+    leaves the previous version intact.
     """
-    current = current_version(spark, table_dir)
-    target = spark.read.parquet(f"{table_dir}/v{current}") if current is not None else None
-    merged = records.upsert(target, batch.select(*QUOTE_COLUMNS) if set(QUOTE_COLUMNS) <= set(batch.columns) else batch, keys, time_col, tie_break)
-    nxt = 0 if current is None else current + 1
-    merged.write.mode("errorifexists").parquet(f"{table_dir}/v{nxt}")
-    fs.write_marker(spark, f"{table_dir}/_current", str(nxt))
-    return f"{table_dir}/v{nxt}"
-
-
-def current_version(spark: SparkSession, table_dir: str) -> int | None:
-    marker = f"{table_dir}/_current"
-    if not fs.exists(spark, marker):
-        return None
-    return int(fs.read_marker(spark, marker).strip())
+    target = versioned.read_current(spark, table_dir)
+    merged = records.upsert(target, batch, keys, time_col, tie_break)
+    return versioned.write_version(spark, table_dir, merged)
 
 
 def upsert_quotes(spark: SparkSession, base_dir: str, rounds: int = 2, table_dir: str | None = None) -> DataFrame:
@@ -251,6 +240,6 @@ def upsert_quotes(spark: SparkSession, base_dir: str, rounds: int = 2, table_dir
     for r in range(max(1, rounds)):
         start = F.date_add(F.lit(lo), r * step)
         end = F.date_add(F.lit(lo), (r + 1) * step)
-        batch = quotes.where((day >= start) & (day < end))
+        batch = quotes.where((day >= start) & (day < end)).select(*QUOTE_COLUMNS)
         path = merge_into_table(spark, table_dir, batch, ["symbol", "ymd"], "ingested_at", QUOTE_TIE_BREAK)
     return spark.read.parquet(path).select(*QUOTE_COLUMNS)

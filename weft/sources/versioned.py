@@ -1,0 +1,34 @@
+"""A minimal versioned Parquet table: complete versions ``v<N>`` plus a ``_current`` marker.
+
+Writers produce a whole new version and only then move the marker, so readers
+never see a partial table and a failed write leaves the previous version in
+place.  Used by the merge and streaming jobs, whose updates replace rows by key.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from weft.sources import fs
+
+
+def current_version(spark: SparkSession, table_dir: str) -> int | None:
+    marker = f"{table_dir}/_current"
+    if not fs.exists(spark, marker):
+        return None
+    return int(fs.read_marker(spark, marker).strip())
+
+
+def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    v = current_version(spark, table_dir)
+    return None if v is None else spark.read.parquet(f"{table_dir}/v{v}")
+
+
+def write_version(spark: SparkSession, table_dir: str, df: DataFrame) -> str:
+    """Write ``df`` as the next version and make it current; returns its path."""
+    v = current_version(spark, table_dir)
+    nxt = 0 if v is None else v + 1
+    path = f"{table_dir}/v{nxt}"
+    df.write.mode("overwrite").parquet(path)
+    fs.write_marker(spark, f"{table_dir}/_current", str(nxt))
+    return path
