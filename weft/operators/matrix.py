@@ -23,6 +23,10 @@ from weft.operators.relational import is_small
 CELL_ROWS = 2_000
 # Hot inner indices may be replicated to every task only up to this many.
 MAX_HOT_KEYS = 200_000
+# Pair tables are much larger than their inputs and rarely shrink under
+# map-side combining, so they are grouped over this many times the usual
+# number of shuffle partitions, keeping each task's hash map small.
+PAIR_PARTITION_FACTOR = 8
 
 ROW, COL, VAL = "row", "col", "val"
 
@@ -179,10 +183,43 @@ def salted_pairs(
     return lft.join(rgt, [key, "_bl", "_br"]).drop("_bl", "_br")
 
 
+def pair_partitions(df: DataFrame) -> int:
+    """Partitions for grouping a pair table built from ``df``'s session."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) * PAIR_PARTITION_FACTOR
+
+
+def mirror(df: DataFrame, a: str, b: str, swap: tuple[tuple[str, str], ...] = ()) -> DataFrame:
+    """From rows with ``a <= b`` of a symmetric relation, add the ``(b, a)`` rows in one pass.
+
+    Column pairs in ``swap`` (per-side attributes such as sizes) trade places on
+    the mirrored rows; other columns are copied.
+    """
+    swapped = {x: y for x, y in swap} | {y: x for x, y in swap}
+    cols = [c for c in df.columns if c not in (a, b)]
+    fwd = F.struct(F.col(a).alias(a), F.col(b).alias(b), *[F.col(c).alias(c) for c in cols])
+    rev = F.struct(F.col(b).alias(a), F.col(a).alias(b), *[F.col(swapped.get(c, c)).alias(c) for c in cols])
+    both = F.when(F.col(a) == F.col(b), F.array(fwd)).otherwise(F.array(fwd, rev))
+    return df.select(F.inline(both))
+
+
 def multiply(a: DataFrame, b: DataFrame, cell_rows: int = CELL_ROWS) -> DataFrame:
     """Matrix product ``a @ b``: sum over k of a(i, k) * b(k, j); zero sums are not stored."""
     x = a.select(F.col(ROW).alias("_i"), F.col(COL).alias("_k"), F.col(VAL).alias("_a"))
     y = b.select(F.col(ROW).alias("_k"), F.col(COL).alias("_j"), F.col(VAL).alias("_b"))
-    pairs = salted_pairs(x, y, "_k", "_i", "_j", cell_rows)
+    pairs = salted_pairs(x, y, "_k", "_i", "_j", cell_rows).repartition(pair_partitions(a), "_i", "_j")
     prod = pairs.groupBy(F.col("_i").alias(ROW), F.col("_j").alias(COL)).agg(F.sum(F.col("_a") * F.col("_b")).alias(VAL))
     return prod.where(F.col(VAL) != 0)
+
+
+def gram(m: DataFrame, cell_rows: int = CELL_ROWS) -> DataFrame:
+    """``m @ m.T``, the symmetric product of a matrix with its transpose.
+
+    Only pairs of rows with ``i <= j`` are formed and summed; the other half is
+    mirrored afterwards, which halves the shuffle and the aggregation.
+    """
+    x = m.select(F.col(ROW).alias("_i"), F.col(COL).alias("_k"), F.col(VAL).alias("_a"))
+    y = m.select(F.col(ROW).alias("_j"), F.col(COL).alias("_k"), F.col(VAL).alias("_b"))
+    pairs = salted_pairs(x, y, "_k", "_i", "_j", cell_rows).where(F.col("_i") <= F.col("_j"))
+    pairs = pairs.repartition(pair_partitions(m), "_i", "_j")
+    half = pairs.groupBy(F.col("_i").alias(ROW), F.col("_j").alias(COL)).agg(F.sum(F.col("_a") * F.col("_b")).alias(VAL))
+    return mirror(half.where(F.col(VAL) != 0), ROW, COL)

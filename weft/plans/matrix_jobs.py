@@ -70,8 +70,7 @@ GROUP BY 1, 2 HAVING sum(a.val * b.val) <> 0
 
 def matrix_multiply(spark: SparkSession, base_dir: str) -> DataFrame:
     """F times its transpose: weighted counts of accounts followed in common."""
-    f = follow_matrix(spark, base_dir)
-    return mx.multiply(f, mx.transpose(f))
+    return mx.gram(follow_matrix(spark, base_dir))
 
 
 MATRIX_ROW_SUMS_SQL = f"SELECT row, sum(val) AS total FROM {FOLLOW_SQL} GROUP BY 1"
