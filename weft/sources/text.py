@@ -20,9 +20,14 @@ def key_to_file_name(value: str) -> str:
 
 
 def file_name_to_key(name: Column, ext: str) -> Column:
-    """Key value of a file written by ``write_files_by_key``: the name without ``ext``, unescaped."""
-    stem = F.regexp_replace(name, "(?s)" + _regex_escape(ext) + "$", "") if ext else name
-    return F.url_decode(F.regexp_replace(stem, "\\+", "%2B"))
+    """Key value of a file written by ``write_files_by_key``, from the URI-form file name."""
+    def decode(c: Column) -> Column:
+        return F.url_decode(F.regexp_replace(c, "\\+", "%2B"))
+
+    # ``_metadata.file_name`` is in URI form: decode it to the real file name first.
+    real = decode(name)
+    stem = F.regexp_replace(real, "(?s)" + _regex_escape(ext) + "$", "") if ext else real
+    return decode(stem)
 
 
 def _regex_escape(s: str) -> str:
