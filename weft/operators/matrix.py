@@ -24,9 +24,10 @@ CELL_ROWS = 2_000
 # Hot inner indices may be replicated to every task only up to this many.
 MAX_HOT_KEYS = 200_000
 # Pair tables are much larger than their inputs and rarely shrink under
-# map-side combining, so they are grouped over this many times the usual
-# number of shuffle partitions, keeping each task's hash map small.
-PAIR_PARTITION_FACTOR = 8
+# map-side combining; they are grouped in partitions of about this many rows
+# (small per-task hash maps), the count taken from the exact join size.
+PAIR_ROWS_PER_PARTITION = 250_000
+MAX_PAIR_PARTITIONS = 200_000
 
 ROW, COL, VAL = "row", "col", "val"
 
@@ -133,7 +134,7 @@ def vector_to_matrix(v: DataFrame, index, key: str = COL, val: str = VAL) -> Dat
     return v.select(F.lit(index).alias(ROW), F.col(key).alias(COL), F.col(val).alias(VAL))
 
 
-def salted_pairs(
+def salted_join(
     left: DataFrame,
     right: DataFrame,
     key: str,
@@ -141,7 +142,7 @@ def salted_pairs(
     right_id: str,
     cell_rows: int = CELL_ROWS,
     max_hot_keys: int = MAX_HOT_KEYS,
-) -> DataFrame:
+) -> tuple[DataFrame, int]:
     """Equi-join ``left`` and ``right`` on ``key`` with hot keys spread over a grid.
 
     A key with ``n`` left rows and ``m`` right rows is split into
@@ -152,24 +153,29 @@ def salted_pairs(
     ``n * m`` pairs in one task.  The result is exactly the plain join.
 
     Only keys above ``cell_rows`` on some side are salted; their list is
-    replicated to every task when a bounded count proves it has at most
-    ``max_hot_keys`` entries, and otherwise the join falls back to plain
-    partitioning, where adaptive execution still splits skewed partitions.
+    replicated to every task when it has at most ``max_hot_keys`` entries, and
+    otherwise the join falls back to plain partitioning, where adaptive
+    execution still splits skewed partitions.  One small aggregate over the
+    per-key counts yields both that check and the exact number of joined rows,
+    which is returned alongside the join.
     """
     n_left = left.groupBy(key).agg(F.count(F.lit(1)).alias("_nl"))
     n_right = right.groupBy(key).agg(F.count(F.lit(1)).alias("_nr"))
-    hot = (
-        n_left.join(n_right, key)
-        .where((F.col("_nl") > cell_rows) | (F.col("_nr") > cell_rows))
-        .select(
+    per_key = n_left.join(n_right, key)
+    is_hot = (F.col("_nl") > cell_rows) | (F.col("_nr") > cell_rows)
+    stats = per_key.agg(F.sum(F.col("_nl") * F.col("_nr")).alias("rows"), F.count_if(is_hot).alias("hot")).first()
+    rows = int(stats["rows"] or 0)
+    if int(stats["hot"]) == 0:
+        return left.join(right, key), rows
+    if int(stats["hot"]) > max_hot_keys:
+        return left.join(right, key), rows
+    hot = F.broadcast(
+        per_key.where(is_hot).select(
             key,
             F.ceil(F.col("_nl") / cell_rows).cast("int").alias("_sl"),
             F.ceil(F.col("_nr") / cell_rows).cast("int").alias("_sr"),
         )
     )
-    if not is_small(hot, max_hot_keys):
-        return left.join(right, key)
-    hot = F.broadcast(hot)
     lft = left.join(hot, key, "left").select(
         "*",
         F.pmod(F.xxhash64(F.col(left_id)), F.coalesce(F.col("_sl"), F.lit(1))).cast("int").alias("_bl"),
@@ -180,12 +186,25 @@ def salted_pairs(
         F.pmod(F.xxhash64(F.col(right_id)), F.coalesce(F.col("_sr"), F.lit(1))).cast("int").alias("_br"),
     )
     rgt = rgt.withColumn("_bl", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_sl"), F.lit(1)) - 1))).drop("_sl", "_sr")
-    return lft.join(rgt, [key, "_bl", "_br"]).drop("_bl", "_br")
+    return lft.join(rgt, [key, "_bl", "_br"]).drop("_bl", "_br"), rows
+
+
+def salted_pairs(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    left_id: str,
+    right_id: str,
+    cell_rows: int = CELL_ROWS,
+    max_hot_keys: int = MAX_HOT_KEYS,
+) -> DataFrame:
+    """``salted_join`` without the row count."""
+    return salted_join(left, right, key, left_id, right_id, cell_rows, max_hot_keys)[0]
 
 
-def pair_partitions(df: DataFrame) -> int:
-    """Partitions for grouping a pair table built from ``df``'s session."""
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) * PAIR_PARTITION_FACTOR
+def pair_partitions(rows: int) -> int:
+    """Partitions for grouping a pair table of ``rows`` rows."""
+    return max(1, min(MAX_PAIR_PARTITIONS, -(-rows // PAIR_ROWS_PER_PARTITION)))
 
 
 def mirror(df: DataFrame, a: str, b: str, swap: tuple[tuple[str, str], ...] = ()) -> DataFrame:
@@ -206,7 +225,8 @@ def multiply(a: DataFrame, b: DataFrame, cell_rows: int = CELL_ROWS) -> DataFram
     """Matrix product ``a @ b``: sum over k of a(i, k) * b(k, j); zero sums are not stored."""
     x = a.select(F.col(ROW).alias("_i"), F.col(COL).alias("_k"), F.col(VAL).alias("_a"))
     y = b.select(F.col(ROW).alias("_k"), F.col(COL).alias("_j"), F.col(VAL).alias("_b"))
-    pairs = salted_pairs(x, y, "_k", "_i", "_j", cell_rows).repartition(pair_partitions(a), "_i", "_j")
+    pairs, rows = salted_join(x, y, "_k", "_i", "_j", cell_rows)
+    pairs = pairs.repartition(pair_partitions(rows), "_i", "_j")
     prod = pairs.groupBy(F.col("_i").alias(ROW), F.col("_j").alias(COL)).agg(F.sum(F.col("_a") * F.col("_b")).alias(VAL))
     return prod.where(F.col(VAL) != 0)
 
@@ -219,7 +239,7 @@ def gram(m: DataFrame, cell_rows: int = CELL_ROWS) -> DataFrame:
     """
     x = m.select(F.col(ROW).alias("_i"), F.col(COL).alias("_k"), F.col(VAL).alias("_a"))
     y = m.select(F.col(ROW).alias("_j"), F.col(COL).alias("_k"), F.col(VAL).alias("_b"))
-    pairs = salted_pairs(x, y, "_k", "_i", "_j", cell_rows).where(F.col("_i") <= F.col("_j"))
-    pairs = pairs.repartition(pair_partitions(m), "_i", "_j")
+    pairs, rows = salted_join(x, y, "_k", "_i", "_j", cell_rows)
+    pairs = pairs.where(F.col("_i") <= F.col("_j")).repartition(pair_partitions(rows // 2), "_i", "_j")
     half = pairs.groupBy(F.col("_i").alias(ROW), F.col("_j").alias(COL)).agg(F.sum(F.col("_a") * F.col("_b")).alias(VAL))
     return mirror(half.where(F.col(VAL) != 0), ROW, COL)
