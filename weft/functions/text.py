@@ -73,7 +73,11 @@ def find_all(c: Column | str, pattern: str) -> Column:
 
 
 def ngrams(tokens: Column, n: int, sep: str = " ") -> Column:
-    """All runs of ``n`` consecutive tokens joined with ``sep``; empty when too short."""
+    """All runs of ``n`` consecutive tokens joined with ``sep``; empty when too short.
+
+    ``tokens`` is evaluated once per start position, so pass a column reference
+    (materialize the token array in an earlier ``select``), not an expression.
+    """
     if n < 1:
         raise ValueError("n must be at least 1")
     size = F.size(tokens)
