@@ -47,3 +47,16 @@ def test_upsert_is_idempotent_and_batch_independent(spark):
     expect = {("k1", t(2020, 1, 3), 1.5, None), ("k2", t(2020, 1, 2), 7.0, "y")}
     for frame in (once, split, again):
         assert {tuple(r) for r in frame.collect()} == expect
+
+
+def test_latest_delivery_ignores_session_time_zone(spark):
+    t = dt.datetime
+    # 02:30 does not exist on 2012-03-11 in New York; 03:15 is later and must win.
+    rows = [("k", t(2012, 3, 11, 2, 30), "early"), ("k", t(2012, 3, 11, 3, 15), "late")]
+    df = spark.createDataFrame(rows, "key string, at timestamp_ntz, tag string")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = records.latest_per_key(df, ["key"], "at", ["tag"]).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert [r.tag for r in got] == ["late"]

@@ -76,13 +76,28 @@ def write_delimited(
     writer.text(path)
 
 
+_MICROS_RE = "^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2}(?:[.][0-9]{1,6})?)$"
+
+
+def _micros_ntz(raw: Column) -> Column:
+    """Lenient, time-zone-free parse of ``yyyy-MM-dd HH:mm:ss[.ffffff]`` to TIMESTAMP_NTZ."""
+    part = [F.regexp_extract(raw, _MICROS_RE, i) for i in range(1, 7)]
+    ts = F.try_make_timestamp_ntz(*[p.try_cast("int") for p in part[:5]], part[5].try_cast("decimal(8,6)"))
+    return F.when(raw.rlike(_MICROS_RE), ts)
+
+
 def _parse(raw: Column, dtype, timestamp_format: str, strict: bool) -> Column:
     if isinstance(dtype, StringType):
         return raw
     if isinstance(dtype, DateType):
         return F.to_date(raw, ISO_DATE) if strict else F.try_to_date(raw, ISO_DATE)
     if isinstance(dtype, TimestampNTZType):
-        return F.to_timestamp_ntz(raw, F.lit(timestamp_format)) if strict else F.try_to_timestamp(raw, F.lit(timestamp_format)).cast("timestamp_ntz")
+        if strict:
+            return F.to_timestamp_ntz(raw, F.lit(timestamp_format))
+        if timestamp_format == MICROS_TIMESTAMP:
+            return _micros_ntz(raw)
+        # Other layouts go through the session time zone and back (exact outside DST gaps).
+        return F.try_to_timestamp(raw, F.lit(timestamp_format)).cast("timestamp_ntz")
     if isinstance(dtype, TimestampType):
         return F.to_timestamp(raw, timestamp_format) if strict else F.try_to_timestamp(raw, F.lit(timestamp_format))
     return raw.cast(dtype) if strict else raw.try_cast(dtype)

@@ -99,7 +99,9 @@ def hourly_distinct_stream(
     the distinct triples (use the RocksDB state store provider at scale).
     """
     rows = _stream(spark, source_dir, schema, max_files)
-    hour = F.date_trunc("hour", F.col(time_col)).cast("timestamp_ntz").alias("window_start")
+    t = F.col(time_col)
+    # Field arithmetic keeps the hour free of any session time zone.
+    hour = F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0)).alias("window_start")
     distinct = rows.select(key, hour, id_col).dropDuplicates([key, "window_start", id_col])
     counts = distinct.groupBy(key, "window_start").agg(F.count(F.lit(1)).cast("long").alias("tweets"))
     _run(counts.writeStream.outputMode("complete").foreachBatch(_complete_result(table_dir)), checkpoint_dir)
