@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weft.operators import records
-from weft.operators.relational import align_on_key, group_averages, group_stats, join_small
+from weft.operators.relational import group_averages, group_stats, join_small
 from weft.plans.common import output_dir, publish_tsv
 from weft.session import read_table
 from weft.sources import versioned
@@ -167,14 +167,26 @@ ALIGN_SERIES_SQL = _align_sql(4)
 def align_closes(quotes: DataFrame, symbols: list[str]) -> DataFrame:
     """``(ymd, symbol_1, close_1, ..., symbol_N, close_N)`` on dates every symbol traded.
 
-    Each symbol's series is one filtered slice of the quotes; the slices meet in
-    one N-way join on the date, so repeated rows for a date multiply.
+    One scan reads all N symbols (``symbol IN (...)`` reaches the Parquet
+    reader) and one shuffle groups them by date; each date keeps the closes of
+    each symbol as a small list, dates missing a symbol are dropped, and the
+    lists are expanded so that repeated rows for a date multiply exactly as in
+    an N-way join.  Each list is bounded by one symbol's deliveries for one day.
     """
-    slices = [
-        quotes.where(F.col("symbol") == s).select("ymd", F.lit(s).alias(f"symbol_{i}"), F.col("price_close").alias(f"close_{i}"))
+    picked = quotes.where(F.col("symbol").isin(symbols)).select("ymd", "symbol", "price_close")
+    lists = [
+        F.collect_list(F.when(F.col("symbol") == s, F.struct(F.col("price_close").alias("v")))).alias(f"_c{i}")
         for i, s in enumerate(symbols, start=1)
     ]
-    return align_on_key(slices, "ymd")
+    by_date = picked.groupBy("ymd").agg(*lists)
+    for i in range(1, len(symbols) + 1):
+        by_date = by_date.where(F.size(f"_c{i}") > 0)
+    for i in range(1, len(symbols) + 1):
+        by_date = by_date.withColumn(f"_c{i}", F.explode(f"_c{i}"))
+    cols = ["ymd"]
+    for i, s in enumerate(symbols, start=1):
+        cols += [F.lit(s).alias(f"symbol_{i}"), F.col(f"_c{i}.v").alias(f"close_{i}")]
+    return by_date.select(*cols)
 
 
 def align_series(spark: SparkSession, base_dir: str, symbols: list[str] | None = None) -> DataFrame:
