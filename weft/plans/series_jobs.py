@@ -255,3 +255,28 @@ def upsert_quotes(spark: SparkSession, base_dir: str, rounds: int = 2, table_dir
         batch = quotes.where((day >= start) & (day < end)).select(*QUOTE_COLUMNS)
         path = merge_into_table(spark, table_dir, batch, ["symbol", "ymd"], "ingested_at", QUOTE_TIE_BREAK)
     return spark.read.parquet(path).select(*QUOTE_COLUMNS)
+
+
+DIVIDEND_YIELD_BY_YEAR_SQL = """
+SELECT d.symbol, d.year, d.dividends, q.mean_close, d.dividends / q.mean_close AS yield
+FROM (SELECT symbol, year(ymd)::INTEGER AS year, sum(dividend) AS dividends FROM stock_dividends GROUP BY 1, 2) d
+JOIN (SELECT symbol, year(ymd)::INTEGER AS year, avg(price_close) AS mean_close FROM stock_quotes GROUP BY 1, 2) q
+  USING (symbol, year)
+WHERE q.mean_close > 0
+"""
+
+
+def dividend_yield_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per symbol and year: total dividends paid, mean close, and their ratio (the yield).
+
+    Both sides are reduced to one row per (symbol, year) before they meet, so the
+    join is between two small aggregates whatever the size of the tables.
+    Repeated dividend rows all count; years without quotes or dividends are absent.
+    """
+    quotes = read_table(spark, base_dir, "stock_quotes")
+    dividends = read_table(spark, base_dir, "stock_dividends")
+    year = F.year("ymd").alias("year")
+    paid = dividends.groupBy("symbol", year).agg(F.sum("dividend").alias("dividends"))
+    closes = quotes.groupBy("symbol", year).agg(F.avg("price_close").alias("mean_close"))
+    joined = paid.join(closes, ["symbol", "year"]).where(F.col("mean_close") > 0)
+    return joined.select("symbol", "year", "dividends", "mean_close", (F.col("dividends") / F.col("mean_close")).alias("yield"))
