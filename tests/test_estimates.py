@@ -6,7 +6,6 @@ import math
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from conftest import data_dir, duck
 from weft.plans import series_jobs, similarity_jobs, text_jobs, tweet_jobs

@@ -17,7 +17,6 @@ from typing import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weft.operators.relational import is_small
 
 # Target rows per side of one salt bucket of a hot inner index.
 CELL_ROWS = 2_000

@@ -16,7 +16,6 @@ import re
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from weft.operators import user_code
 from weft.session import read_table
