@@ -75,3 +75,10 @@ def test_files_by_key_round_trip(spark, scratch):
     got = dl.read_delimited(spark, out, StructType([StructField("value", StringType())]), key_from_file=("key", ".txt"))
     assert sorted(tuple(r) for r in got.collect()) == [("A/B", "first"), ("A/B", "second"), ("lo ", "only")]
     assert sorted(n for n in os.listdir(out) if not n.startswith(".")) == ["A%2FB.txt", "lo .txt"]
+
+
+def test_typed_read_with_other_separator_and_quotes(spark, scratch):
+    schema = StructType([StructField("name", StringType()), StructField("x", DoubleType())])
+    write(scratch, "p.txt", "name|x\n'a|b'|1.5\nc|\n")
+    got = [tuple(r) for r in dl.read_csv(spark, scratch, schema, header=True, sep="|", quote="'").collect()]
+    assert got == [("a|b", 1.5), ("c", None)]

@@ -51,3 +51,13 @@ def test_top_ngrams_skip_short_lines_and_break_ties_by_phrase(spark):
     got = [(r.ngram, r["count"]) for r in ops.top_ngrams(df, 2, 3).collect()]
     assert got == [("b c", 3), ("a b", 1)]
     assert ops.top_ngrams(df, 4, 3).count() == 0
+
+
+def test_packed_top_k_keeps_rank_order(spark):
+    from pyspark.sql import functions as F
+
+    from weft.operators.relational import top_k_packed
+
+    counts = spark.createDataFrame([("a", 3), ("b", 5), ("c", 5), ("d", 1)], "word string, count long")
+    row = top_k_packed(counts, [F.col("count").desc(), F.col("word")], 3, ["word", "count"]).first()
+    assert [(s.word, s["count"]) for s in row.top] == [("b", 5), ("c", 5), ("a", 3)]

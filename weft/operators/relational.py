@@ -91,6 +91,18 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     return df.orderBy(*order).limit(k)
 
 
+def top_k_packed(df: DataFrame, order: Sequence[Column], k: int, fields: Sequence[str], out: str = "top") -> DataFrame:
+    """The best ``k`` rows packed into one row: an array of ``fields`` structs, best first.
+
+    The limit runs as a distributed top-k; only the ``k`` survivors are packed,
+    with their rank so the array keeps the order.
+    """
+    w = Window.orderBy(*order)
+    best = top_k(df, order, k).select(*fields, F.row_number().over(w).alias("_r"))
+    packed = F.array_sort(F.collect_list(F.struct("_r", *fields)))
+    return best.agg(F.transform(packed, lambda s: s.dropFields("_r")).alias(out))
+
+
 def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int, rank: str | None = None) -> DataFrame:
     """The best ``k`` rows of every group by ``order``.
 

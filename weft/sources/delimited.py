@@ -227,7 +227,7 @@ def bad_rows(validated: DataFrame, keep: list[str] | None = None) -> DataFrame:
     return validated.where(F.col("_reason").isNotNull()).select(*(keep or []), "line", F.col("_reason").alias("reason"))
 
 
-def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "errorifexists") -> None:
+def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "errorifexists", sep: str = ",", quote: str = '"') -> None:
     """Comma-separated files through Spark's CSV source, values verbatim.
 
     Leading and trailing blanks are kept, null is an empty field, an empty
@@ -236,6 +236,8 @@ def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "errori
     (
         df.write.mode(mode)
         .option("header", header)
+        .option("sep", sep)
+        .option("quote", quote)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("dateFormat", ISO_DATE)
@@ -245,15 +247,26 @@ def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "errori
     )
 
 
-def read_csv(spark: SparkSession, path: str | list[str], schema: StructType, header: bool = True, mode: str = "FAILFAST") -> DataFrame:
-    """Comma-separated files through Spark's CSV source with an explicit schema.
+def read_csv(
+    spark: SparkSession,
+    path: str | list[str],
+    schema: StructType,
+    header: bool = True,
+    mode: str = "FAILFAST",
+    sep: str = ",",
+    quote: str = '"',
+) -> DataFrame:
+    """Delimited files through Spark's CSV source with an explicit, typed schema.
 
-    With ``header`` the first line of every file is skipped.  ``FAILFAST`` makes a
-    malformed line fail the read.
+    Any single-character separator and quote character; with ``header`` the
+    first line of every file is skipped.  ``FAILFAST`` makes a malformed line
+    fail the read; ``PERMISSIVE`` turns it into nulls.
     """
     return (
         spark.read.schema(schema)
         .option("header", header)
+        .option("sep", sep)
+        .option("quote", quote)
         .option("mode", mode)
         .option("dateFormat", ISO_DATE)
         .option("timestampNTZFormat", MICROS_TIMESTAMP)
