@@ -29,10 +29,11 @@ def test_word_count_stream_resumes(spark, scratch):
 def test_quote_upsert_stream_resumes(spark, scratch):
     quotes = read_table(spark, data_dir("odd"), "stock_quotes").select(*QUOTE_COLUMNS)
     src = os.path.join(scratch, "src")
-    late = F.col("ingested_at") >= F.lit("2010-01-01").cast("timestamp_ntz")
+    late = F.col("ingested_at") >= F.lit("2015-01-01").cast("timestamp_ntz")
     quotes.where(~late).repartition(4).write.parquet(src + "/a")
     table, ckpt = os.path.join(scratch, "table"), os.path.join(scratch, "ckpt")
-    stream_jobs.streaming_quote_upsert(spark, src + "/*", table, ckpt)
+    first = stream_jobs.streaming_quote_upsert(spark, src + "/*", table, ckpt)
+    assert 0 < first.count() < quotes.count()
     quotes.where(late).repartition(4).write.parquet(src + "/b")
     got = stream_jobs.streaming_quote_upsert(spark, src + "/*", table, ckpt)
     want = records.latest_per_key(quotes, ["symbol", "ymd"], "ingested_at", QUOTE_TIE_BREAK)

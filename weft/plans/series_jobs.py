@@ -15,7 +15,7 @@ from weft.operators import records
 from weft.operators.relational import group_averages, group_stats, join_small
 from weft.plans.common import output_dir, publish_tsv
 from weft.session import read_table
-from weft.sources import versioned
+from weft.sources import fs, versioned
 
 QUOTE_COLUMNS = [
     "exchange", "symbol", "ymd", "price_open", "price_high", "price_low",
@@ -220,16 +220,34 @@ SELECT {", ".join(QUOTE_COLUMNS)} FROM (
 """
 
 
-def merge_into_table(spark: SparkSession, table_dir: str, batch: DataFrame, keys: list[str], time_col: str, tie_break: list[str]) -> str:
-    """Merge ``batch`` into the versioned Parquet table at ``table_dir``; returns the new version's path.
+QUOTE_PARTITION = "ymd_month"
 
-    Each merge writes a complete new version and then moves the ``_current``
-    marker, so a reader never sees a half-written table and a failed merge
-    leaves the previous version intact.
+
+def quote_month(df: DataFrame) -> DataFrame:
+    """Add the partition column of quote tables: the first day of the month of ``ymd``."""
+    return df.withColumn(QUOTE_PARTITION, F.trunc("ymd", "month"))
+
+
+def merge_quotes(spark: SparkSession, table_dir: str, batch: DataFrame) -> None:
+    """Merge a delivery batch into the quote table at ``table_dir``: the latest delivery per (symbol, ymd) wins.
+
+    The table is partitioned by month of ``ymd``, which every delivery of a key
+    shares, so a merge reads and rewrites only the months its batch touches.
     """
-    target = versioned.read_current(spark, table_dir)
-    merged = records.upsert(target, batch, keys, time_col, tie_break)
-    return versioned.write_version(spark, table_dir, merged)
+    rows = quote_month(batch.select(*QUOTE_COLUMNS))
+    schema = rows.schema
+
+    def latest(df: DataFrame) -> DataFrame:
+        return records.latest_per_key(df, ["symbol", "ymd"], "ingested_at", QUOTE_TIE_BREAK)
+
+    versioned.merge_partitions(spark, table_dir, rows, QUOTE_PARTITION, latest, schema)
+
+
+def read_quote_table(spark: SparkSession, table_dir: str, schema) -> DataFrame:
+    """The quote table's rows; empty when no delivery has been merged yet."""
+    if not fs.exists(spark, table_dir):
+        return spark.createDataFrame([], schema).select(*QUOTE_COLUMNS)
+    return spark.read.schema(schema).parquet(table_dir).select(*QUOTE_COLUMNS)
 
 
 def upsert_quotes(spark: SparkSession, base_dir: str, rounds: int = 2, table_dir: str | None = None) -> DataFrame:
@@ -240,21 +258,20 @@ def upsert_quotes(spark: SparkSession, base_dir: str, rounds: int = 2, table_dir
     delivery per key with a total tie-break, the final table is the same for any
     grouping, and merging a batch again changes nothing.
     """
-    quotes = read_table(spark, base_dir, "stock_quotes")
+    quotes = read_table(spark, base_dir, "stock_quotes").select(*QUOTE_COLUMNS)
     table_dir = output_dir(spark, "upsert_quotes", table_dir)
     day = F.to_date("ingested_at")
     lo, hi = quotes.agg(F.min(day), F.max(day)).first()
+    schema = quote_month(quotes).schema
     if lo is None:
-        return spark.createDataFrame([], quotes.select(*QUOTE_COLUMNS).schema)
+        return spark.createDataFrame([], quotes.schema)
     span = (hi - lo).days + 1
     step = -(-span // max(1, rounds))
-    path = None
     for r in range(max(1, rounds)):
         start = F.date_add(F.lit(lo), r * step)
         end = F.date_add(F.lit(lo), (r + 1) * step)
-        batch = quotes.where((day >= start) & (day < end)).select(*QUOTE_COLUMNS)
-        path = merge_into_table(spark, table_dir, batch, ["symbol", "ymd"], "ingested_at", QUOTE_TIE_BREAK)
-    return spark.read.parquet(path).select(*QUOTE_COLUMNS)
+        merge_quotes(spark, table_dir, quotes.where((day >= start) & (day < end)))
+    return read_quote_table(spark, table_dir, schema)
 
 
 DIVIDEND_YIELD_BY_YEAR_SQL = """

@@ -1,13 +1,17 @@
-"""A minimal versioned Parquet table: complete versions ``v<N>`` plus a ``_current`` marker.
+"""Parquet tables updated by key.
 
-Writers produce a whole new version and only then move the marker, so readers
-never see a partial table and a failed write leaves the previous version in
-place.  Used by the merge and streaming jobs, whose updates replace rows by key.
+* Versioned tables: complete versions ``v<N>`` plus a ``_current`` marker.
+  Writers produce a whole new version and only then move the marker, so
+  readers never see a partial table.  For tables whose keys do not determine
+  a partition (tweets de-duplicated by id).
+* Partitioned tables (``merge_partitions``): when every key lives in one
+  partition, a merge rewrites only the partitions its batch touches.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from weft.sources import fs
 
@@ -32,3 +36,38 @@ def write_version(spark: SparkSession, table_dir: str, df: DataFrame) -> str:
     df.write.mode("overwrite").parquet(path)
     fs.write_marker(spark, f"{table_dir}/_current", str(nxt))
     return path
+
+
+def merge_partitions(
+    spark: SparkSession,
+    table_dir: str,
+    batch: DataFrame,
+    partition_col: str,
+    merge,
+    schema=None,
+) -> None:
+    """Merge ``batch`` into a Parquet table partitioned by ``partition_col``, rewriting only touched partitions.
+
+    Every key must live in exactly one partition (the partition value is a
+    function of the key).  The touched partitions are read back (partition
+    pruning skips the rest), combined with the batch by ``merge(rows)``,
+    checkpointed so the write no longer depends on the files it replaces, and
+    written with dynamic partition overwrite: untouched partitions are left as
+    they are, and replaying the same batch rewrites the same partitions with
+    the same rows.
+    """
+    touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
+    if not touched:
+        return
+    rows = batch
+    if fs.exists(spark, table_dir):
+        reader = spark.read.schema(schema) if schema is not None else spark.read
+        old = reader.parquet(table_dir).where(F.col(partition_col).isin(touched))
+        rows = old.unionByName(batch)
+    merged = merge(rows).checkpoint()
+    (
+        merged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_col)
+        .parquet(table_dir)
+    )

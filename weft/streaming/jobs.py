@@ -63,6 +63,27 @@ def upsert_stream(
     return versioned.read_current(spark, table_dir)
 
 
+def partitioned_upsert_stream(
+    spark: SparkSession,
+    source_dir: str,
+    schema: StructType,
+    table_dir: str,
+    checkpoint_dir: str,
+    merge_batch,
+    max_files: int = 8,
+) -> None:
+    """Apply ``merge_batch(spark, table_dir, batch)`` to every micro-batch.
+
+    ``merge_batch`` must be idempotent (replaying a batch after a crash changes
+    nothing); it decides how much of the table a batch rewrites.
+    """
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_batch(batch.sparkSession, table_dir, batch)
+
+    _run(_stream(spark, source_dir, schema, max_files).writeStream.foreachBatch(merge), checkpoint_dir)
+
+
 def _complete_result(table_dir: str):
     def publish(batch: DataFrame, batch_id: int) -> None:
         versioned.write_version(batch.sparkSession, table_dir, batch)
