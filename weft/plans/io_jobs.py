@@ -18,7 +18,7 @@ from weft.plans.series_jobs import QUOTE_COLUMNS, align_closes
 from weft.plans.tweet_jobs import TWEET_COLUMNS
 from weft.session import read_table
 from weft.sources import delimited as dl
-from weft.sources.text import file_name_to_key, read_lines, write_lines
+from weft.sources.text import file_name_to_key, key_to_file_name, read_lines, write_lines
 
 # Field layout of a per-symbol quote file (the symbol is the file name).
 QUOTE_FILE_SCHEMA = StructType([
@@ -145,7 +145,9 @@ def write_quotes_partitioned(spark: SparkSession, base_dir: str, out_dir: str |
     """Write the quotes into one folder per (symbol, year) and read the tree back.
 
     Partitions are overwritten dynamically, so running the job again replaces
-    the partitions it writes instead of adding to them.  The read uses an
+    the partitions it writes instead of adding to them.  Rows are grouped by
+    partition with a rebalance, so adaptive execution can split a very large
+    (symbol, year) across several tasks and files.  The read uses an
     explicit schema so folder values keep their exact text (``"IJUC "`` stays
     padded) and ``year`` is an integer.
     """
@@ -154,7 +156,7 @@ def write_quotes_partitioned(spark: SparkSession, base_dir: str, out_dir: str |
     with_year = quotes.withColumn("year", F.year("ymd"))
     for _ in range(max(1, runs)):
         (
-            with_year.repartition("symbol", "year")
+            with_year.hint("rebalance", "symbol", "year")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("symbol", "year")
@@ -183,8 +185,6 @@ def combine_symbol_files(spark: SparkSession, folder: str, out_dir: str | None =
 
 
 def _symbol_paths(folder: str, symbols: list[str]) -> list[str]:
-    from weft.sources.text import key_to_file_name
-
     return [f"{folder}/{key_to_file_name(s)}.csv" for s in symbols]
 
 
