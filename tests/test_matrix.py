@@ -120,3 +120,27 @@ def test_minhash_finds_near_duplicates(spark):
     got = {(r.a, r.b): r.similarity for r in sim.minhash_pairs(b, 0.6).collect()}
     assert all(abs(s - want[k][1]) < 1e-9 for k, s in got.items())
     assert len(expect & set(got)) >= 0.95 * len(expect)
+
+
+@pytest.mark.parametrize("k", [1, 2, 3])
+def test_path_counts_equal_brute_force(spark, k, tmp_path):
+    from weft.plans import matrix_jobs
+
+    edges = [(1, 2, 1.0), (2, 3, 2.0), (3, 1, 1.0), (1, 1, 1.0), (2, 1, None), (2, 1, 1.0), (4, 2, 3.0), (4, 3, 0.0)]
+    for hub_follower in range(5, 12):
+        edges.append((hub_follower, 2, 1.0))
+    table = tmp_path / "tables"
+    spark.createDataFrame(edges, "user1 long, user2 long, rel double").write.parquet(str(table / "follow_edges.parquet"))
+    adj = {}
+    for a, b, w in edges:
+        if w:
+            adj.setdefault(a, set()).add(b)
+    paths = {(a, a): 1 for a in set(adj) | {b for s in adj.values() for b in s}}
+    for _ in range(k):
+        nxt = {}
+        for (a, m), n in paths.items():
+            for b in adj.get(m, ()):
+                nxt[(a, b)] = nxt.get((a, b), 0) + n
+        paths = nxt
+    got = {(r.user_a, r.user_b): r.paths for r in matrix_jobs.follow_path_counts(spark, str(table), k).collect()}
+    assert got == paths
