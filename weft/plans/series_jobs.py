@@ -220,21 +220,22 @@ SELECT {", ".join(QUOTE_COLUMNS)} FROM (
 """
 
 
-QUOTE_PARTITION = "ymd_month"
+QUOTE_PARTITION = "ymd_year"
 
 
-def quote_month(df: DataFrame) -> DataFrame:
-    """Add the partition column of quote tables: the first day of the month of ``ymd``."""
-    return df.withColumn(QUOTE_PARTITION, F.trunc("ymd", "month"))
+def with_quote_partition(df: DataFrame) -> DataFrame:
+    """Add the partition column of quote tables: the first day of the year of ``ymd``."""
+    return df.withColumn(QUOTE_PARTITION, F.trunc("ymd", "year"))
 
 
 def merge_quotes(spark: SparkSession, table_dir: str, batch: DataFrame) -> None:
     """Merge a delivery batch into the quote table at ``table_dir``: the latest delivery per (symbol, ymd) wins.
 
-    The table is partitioned by month of ``ymd``, which every delivery of a key
-    shares, so a merge reads and rewrites only the months its batch touches.
+    The table is partitioned by the year of ``ymd``, which every delivery of a
+    key shares, so a merge reads and rewrites only the years its batch touches
+    (late deliveries reach back months, so a daily batch touches one or two).
     """
-    rows = quote_month(batch.select(*QUOTE_COLUMNS))
+    rows = with_quote_partition(batch.select(*QUOTE_COLUMNS))
     schema = rows.schema
 
     def latest(df: DataFrame) -> DataFrame:
@@ -262,7 +263,7 @@ def upsert_quotes(spark: SparkSession, base_dir: str, rounds: int = 2, table_dir
     table_dir = output_dir(spark, "upsert_quotes", table_dir)
     day = F.to_date("ingested_at")
     lo, hi = quotes.agg(F.min(day), F.max(day)).first()
-    schema = quote_month(quotes).schema
+    schema = with_quote_partition(quotes).schema
     if lo is None:
         return spark.createDataFrame([], quotes.schema)
     span = (hi - lo).days + 1

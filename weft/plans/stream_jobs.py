@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from weft.plans.common import output_dir
-from weft.plans.series_jobs import QUOTE_COLUMNS, merge_quotes, quote_month, read_quote_table
+from weft.plans.series_jobs import QUOTE_COLUMNS, merge_quotes, with_quote_partition, read_quote_table
 from weft.plans.tweet_jobs import TWEET_COLUMNS, TWEET_TIE_BREAK
 from weft.streaming import jobs
 
@@ -23,12 +23,12 @@ def _dirs(spark, name, table_dir, checkpoint_dir):
 def streaming_quote_upsert(spark: SparkSession, source_dir: str, table_dir: str | None = None, checkpoint_dir: str | None = None) -> DataFrame:
     """Keep a quote table keyed by (symbol, ymd) current: the latest delivery wins.
 
-    Each micro-batch rewrites only the months of ``ymd`` it touches.
+    Each micro-batch rewrites only the years of ``ymd`` it touches.
     """
     schema = spark.read.parquet(source_dir).select(*QUOTE_COLUMNS).schema
     t, c = _dirs(spark, "streaming_quote_upsert", table_dir, checkpoint_dir)
     jobs.partitioned_upsert_stream(spark, source_dir, schema, t, c, merge_quotes)
-    return read_quote_table(spark, t, quote_month(spark.createDataFrame([], schema)).schema)
+    return read_quote_table(spark, t, with_quote_partition(spark.createDataFrame([], schema)).schema)
 
 
 def streaming_tweet_ingest(spark: SparkSession, source_dir: str, table_dir: str | None = None, checkpoint_dir: str | None = None) -> DataFrame:

@@ -66,7 +66,10 @@ def merge_partitions(
         rows = old.unionByName(batch)
     merged = merge(rows).checkpoint()
     (
-        merged.write.mode("overwrite")
+        # One group of tasks per partition value, so each touched partition gets
+        # a few files rather than one per shuffle task.
+        merged.hint("rebalance", partition_col)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(table_dir)
