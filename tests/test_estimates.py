@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from conftest import data_dir, duck
+from weft_testing import data_dir, duck
 from weft.plans import series_jobs, similarity_jobs, text_jobs, tweet_jobs
 from weft.plans.matrix_jobs import BINARY_SQL
 from weft.plans.text_jobs import _tokens_sql

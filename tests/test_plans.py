@@ -7,7 +7,7 @@ import io
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir, rows_of
+from weft_testing import data_dir, rows_of
 from weft.operators import text as ops
 from weft.operators.relational import join_small, top_k
 from weft.session import read_table

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from weft_testing import data_dir
 from weft.operators import records, text
 from weft.plans import stream_jobs
 from weft.plans.series_jobs import QUOTE_COLUMNS, QUOTE_TIE_BREAK
