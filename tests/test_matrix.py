@@ -144,3 +144,13 @@ def test_path_counts_equal_brute_force(spark, k, tmp_path):
         paths = nxt
     got = {(r.user_a, r.user_b): r.paths for r in matrix_jobs.follow_path_counts(spark, str(table), k).collect()}
     assert got == paths
+
+
+def test_chained_view_matches_functions(spark):
+    a = cells(spark, [(1, 2, 1.0), (2, 3, 2.0), (3, 1, 3.0), (3, 3, 1.0), (1, 3, -1.0)])
+    m = mx.SparseMatrix(a)
+    assert as_set(m.multiply(m.transpose()).df) == as_set(mx.multiply(a, mx.transpose(a)))
+    assert as_set(m.gram().df) == as_set(mx.multiply(a, mx.transpose(a)))
+    assert as_set(m.add(m.transpose()).subtract(m.transpose()).df) == as_set(a)
+    assert as_set(m.binarize().hadamard(m.binarize()).df) == as_set(mx.binarize(a))
+    assert as_set(m.row_sums()) == as_set(mx.row_sums(a))

@@ -242,3 +242,65 @@ def gram(m: DataFrame, cell_rows: int = CELL_ROWS) -> DataFrame:
     pairs = pairs.where(F.col("_i") <= F.col("_j")).repartition(pair_partitions(rows // 2), "_i", "_j")
     half = pairs.groupBy(F.col("_i").alias(ROW), F.col("_j").alias(COL)).agg(F.sum(F.col("_a") * F.col("_b")).alias(VAL))
     return mirror(half.where(F.col(VAL) != 0), ROW, COL)
+
+
+class SparseMatrix:
+    """A thin, chainable view of a ``(row, col, val)`` DataFrame.
+
+    Every method returns a new ``SparseMatrix`` (or a vector DataFrame) built
+    by the functions of this module, so ``A.multiply(A.transpose())`` and
+    ``multiply(a, transpose(a))`` are the same plan.
+    """
+
+    def __init__(self, df: DataFrame):
+        self.df = df.select(ROW, COL, VAL)
+
+    @classmethod
+    def from_entries(cls, df: DataFrame, row: str, col: str, val: str | None = None, val_type: str = "double") -> "SparseMatrix":
+        return cls(from_entries(df, row, col, val, val_type))
+
+    def binarize(self) -> "SparseMatrix":
+        return SparseMatrix(binarize(self.df))
+
+    def transpose(self) -> "SparseMatrix":
+        return SparseMatrix(transpose(self.df))
+
+    def map_values(self, f: Callable[[Column], Column]) -> "SparseMatrix":
+        return SparseMatrix(map_values(self.df, f))
+
+    def multiply(self, other: "SparseMatrix") -> "SparseMatrix":
+        return SparseMatrix(multiply(self.df, other.df))
+
+    def gram(self) -> "SparseMatrix":
+        """``self @ self.T`` computed on one half and mirrored."""
+        return SparseMatrix(gram(self.df))
+
+    def add(self, other: "SparseMatrix") -> "SparseMatrix":
+        return SparseMatrix(add(self.df, other.df))
+
+    def subtract(self, other: "SparseMatrix") -> "SparseMatrix":
+        return SparseMatrix(subtract(self.df, other.df))
+
+    def hadamard(self, other: "SparseMatrix") -> "SparseMatrix":
+        return SparseMatrix(hadamard(self.df, other.df))
+
+    def l1_normalize_rows(self) -> "SparseMatrix":
+        return SparseMatrix(l1_normalize_rows(self.df))
+
+    def row_sums(self) -> DataFrame:
+        return row_sums(self.df)
+
+    def col_sums(self) -> DataFrame:
+        return col_sums(self.df)
+
+    def zip_rows(self, v: DataFrame, v_val: str = "total") -> DataFrame:
+        return zip_row_vector(self.df, v, v_val)
+
+    def zip_cols(self, v: DataFrame, v_val: str = "total") -> DataFrame:
+        return zip_col_vector(self.df, v, v_val)
+
+    def zip(self, other: "SparseMatrix") -> DataFrame:
+        return zip_cells(self.df, other.df)
+
+    def get_row(self, index) -> DataFrame:
+        return get_row(self.df, index)
