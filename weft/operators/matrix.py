@@ -156,7 +156,8 @@ def salted_join(
     otherwise the join falls back to plain partitioning, where adaptive
     execution still splits skewed partitions.  One small aggregate over the
     per-key counts yields both that check and the exact number of joined rows,
-    which is returned alongside the join.
+    which is returned alongside the join and also sets how many partitions the
+    join itself runs in.
     """
     n_left = left.groupBy(key).agg(F.count(F.lit(1)).alias("_nl"))
     n_right = right.groupBy(key).agg(F.count(F.lit(1)).alias("_nr"))
@@ -164,10 +165,13 @@ def salted_join(
     is_hot = (F.col("_nl") > cell_rows) | (F.col("_nr") > cell_rows)
     stats = per_key.agg(F.sum(F.col("_nl") * F.col("_nr")).alias("rows"), F.count_if(is_hot).alias("hot")).first()
     rows = int(stats["rows"] or 0)
-    if int(stats["hot"]) == 0:
-        return left.join(right, key), rows
-    if int(stats["hot"]) > max_hot_keys:
-        return left.join(right, key), rows
+    # The join's output, not its input, sets the work: partition both sides by
+    # the join keys into as many partitions as the output needs.  (Left to
+    # itself, adaptive execution sizes partitions by input bytes and may run a
+    # join that multiplies a small input into millions of pairs in one task.)
+    parts = pair_partitions(rows)
+    if int(stats["hot"]) == 0 or int(stats["hot"]) > max_hot_keys:
+        return left.repartition(parts, key).join(right.repartition(parts, key), key), rows
     hot = F.broadcast(
         per_key.where(is_hot).select(
             key,
@@ -185,7 +189,9 @@ def salted_join(
         F.pmod(F.xxhash64(F.col(right_id)), F.coalesce(F.col("_sr"), F.lit(1))).cast("int").alias("_br"),
     )
     rgt = rgt.withColumn("_bl", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_sl"), F.lit(1)) - 1))).drop("_sl", "_sr")
-    return lft.join(rgt, [key, "_bl", "_br"]).drop("_bl", "_br"), rows
+    keys = [key, "_bl", "_br"]
+    joined = lft.repartition(parts, *keys).join(rgt.repartition(parts, *keys), keys)
+    return joined.drop("_bl", "_br"), rows
 
 
 def salted_pairs(
