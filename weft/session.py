@@ -45,8 +45,7 @@ def shared_root(spark: SparkSession) -> str:
         raise ValueError("set spark.checkpoint.dir to a folder shared by the whole cluster")
     root = tempfile.mkdtemp(prefix="weft-")
     spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
-    return root
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def new_output_dir(spark: SparkSession, name: str) -> str:
