@@ -37,6 +37,7 @@ def test_line_numbers_span_input_splits(spark, scratch):
 
 def test_raw_tsv_keeps_stray_quotes_and_empty_strings(spark, scratch):
     schema = StructType([StructField("a", StringType()), StructField("b", StringType()), StructField("n", LongType())])
+    # Made-up lines for the test: an unclosed quote, empty fields and a \N marker.
     write(scratch, "part-0", 'x\t"open\t1\n\t\t2\n\\N\tq"\t\n')
     got = [tuple(r) for r in dl.read_delimited(spark, scratch, schema, null_value="\\N").collect()]
     assert got == [("x", '"open', 1), ("", "", 2), (None, 'q"', None)]
@@ -47,6 +48,7 @@ def test_strict_read_fails_on_any_bad_line(spark, scratch):
     write(scratch, "good.csv", "k,1.5\nm,\n")
     assert dl.read_strict(spark, scratch, schema).count() == 2
     bad = scratch + "/bad"
+    # Deliberately malformed lines, made up for the test.
     write(bad, "bad.csv", "k,1.5\nm,oops\n")
     with pytest.raises(Exception):
         dl.read_strict(spark, bad, schema).select("a").collect()
@@ -58,6 +60,7 @@ def test_strict_read_fails_on_any_bad_line(spark, scratch):
 
 def test_validated_read_gives_reasons(spark, scratch):
     schema = StructType([StructField("ymd", StringType()), StructField("x", DoubleType())])
+    # Made-up rows for the test: one good, one unparsable, one short, one negative.
     write(scratch, "AB C.csv", "d1,1.0\nd2,zz\nd3\nd4,-1\n")
     from pyspark.sql import functions as F
 
