@@ -227,7 +227,12 @@ def mirror(df: DataFrame, a: str, b: str, swap: tuple[tuple[str, str], ...] = ()
 
 
 def multiply(a: DataFrame, b: DataFrame, cell_rows: int = CELL_ROWS) -> DataFrame:
-    """Matrix product ``a @ b``: sum over k of a(i, k) * b(k, j); zero sums are not stored."""
+    """Matrix product ``a @ b``: sum over k of a(i, k) * b(k, j); zero sums are not stored.
+
+    Both inputs are checkpointed first: the sizing job and both sides of the
+    join read them, and a lost executor never recomputes their lineage.
+    """
+    a, b = a.checkpoint(), b.checkpoint()
     x = a.select(F.col(ROW).alias("_i"), F.col(COL).alias("_k"), F.col(VAL).alias("_a"))
     y = b.select(F.col(ROW).alias("_k"), F.col(COL).alias("_j"), F.col(VAL).alias("_b"))
     pairs, rows = salted_join(x, y, "_k", "_i", "_j", cell_rows)
@@ -240,8 +245,10 @@ def gram(m: DataFrame, cell_rows: int = CELL_ROWS) -> DataFrame:
     """``m @ m.T``, the symmetric product of a matrix with its transpose.
 
     Only pairs of rows with ``i <= j`` are formed and summed; the other half is
-    mirrored afterwards, which halves the shuffle and the aggregation.
+    mirrored afterwards, which halves the shuffle and the aggregation.  The
+    input is checkpointed once, since the sizing job and both join sides read it.
     """
+    m = m.checkpoint()
     x = m.select(F.col(ROW).alias("_i"), F.col(COL).alias("_k"), F.col(VAL).alias("_a"))
     y = m.select(F.col(ROW).alias("_j"), F.col(COL).alias("_k"), F.col(VAL).alias("_b"))
     pairs, rows = salted_join(x, y, "_k", "_i", "_j", cell_rows)
