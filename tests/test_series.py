@@ -60,3 +60,22 @@ def test_latest_delivery_ignores_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert [r.tag for r in got] == ["late"]
+
+
+def test_first_arrival_ties_prefer_least_fields_nulls_first(spark):
+    from weft.plans.tweet_jobs import first_arrivals
+
+    t = dt.datetime
+    at = t(2012, 6, 1, 12, 0, 0, 5)
+    rows = [
+        # Made-up deliveries of two tweets; tweet 1 has three copies at the same time.
+        (1, t(2012, 6, 1, 11), "b", 7, "u", "en", at),
+        (1, t(2012, 6, 1, 11), None, 7, "u", "en", at),
+        (1, t(2012, 6, 1, 11), "a", 7, "u", "en", at),
+        (1, t(2012, 6, 1, 10), "z", 7, "u", "en", t(2012, 6, 1, 12, 0, 0, 6)),
+        (2, t(2012, 6, 1, 9), "x", 8, None, "\\N", t(2012, 6, 2)),
+        (2, t(2012, 6, 1, 9), "x", 8, "v", "\\N", t(2012, 6, 3)),
+    ]
+    schema = "tweet_id long, created_at timestamp_ntz, text string, user_id long, user_name string, language string, ingested_at timestamp_ntz"
+    got = {r.tweet_id: (r.text, r.user_name, r.ingested_at) for r in first_arrivals(spark.createDataFrame(rows, schema)).collect()}
+    assert got == {1: (None, "u", at), 2: ("x", None, t(2012, 6, 2))}
