@@ -29,3 +29,19 @@ def test_word_count_matches_brute_force(spark, lines):
     got = {r.word: r["count"] for r in ops.word_count(df).collect()}
     want = Counter(t for v in lines for t in tokens(v))
     assert got == dict(want)
+
+
+WORDS = st.text(alphabet=st.characters(blacklist_categories=("Cs",), max_codepoint=0x2FFF), max_size=4)
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(WORDS, st.integers(min_value=1, max_value=3)), min_size=1, max_size=30, unique_by=lambda t: t[0]))
+def test_chunked_concatenation_equals_plain_sort(spark, pairs):
+    from weft.operators.relational import group_concat
+
+    df = spark.createDataFrame(pairs, "word string, count long")
+    got = {r["count"]: r.words for r in group_concat(df, "count", "word", out="words").collect()}
+    want = {}
+    for word, count in pairs:
+        want.setdefault(count, []).append(word)
+    assert got == {c: "\t".join(sorted(ws)) for c, ws in want.items()}
