@@ -125,3 +125,17 @@ def test_language_classifier_accuracy(spark, scratch):
     assert pred.select("tweet_id").distinct().count() == len(rows)
     assert len(rows) <= unknown
     assert os.path.isdir(out + "/model")
+
+
+def test_unwritable_tweets_are_counted(spark, scratch):
+    from weft.plans import io_jobs
+
+    base = data_dir("odd")
+    out = os.path.join(scratch, "tsv")
+    rows = io_jobs.tweets_tsv_round_trip(spark, base, out_dir=out).count()
+    reported = spark.read.json(out + "/unwritable").first().unwritable
+    con = duck(base)
+    total, bad = con.execute(
+        "SELECT count(*), count(*) FILTER (WHERE regexp_matches(coalesce(text, ''), '[\\t\\n\\r]') "
+        "OR regexp_matches(coalesce(user_name, ''), '[\\t\\n\\r]')) FROM tweets").fetchone()
+    assert reported == bad and rows == total - bad
