@@ -5,13 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weft.llm import chat_format
 from weft.llm.benchmark_leaks import benchmark_leaks as find_leaks
 from weft.llm.line_runs import without_repeated_runs
 from weft.llm.near_duplicates import near_duplicate_groups
 from weft.llm.packing import pack_sequences
+from weft.llm.repetition import repetition_rules
+from weft.llm.tables import stored
 from weft.llm.token_counts import token_count
+from weft.llm.token_files import token_file_index, write_token_files
 from weft.llm.toxicity import toxicity, train_toxicity
-from weft.session import read_table
+from weft.session import new_output_dir, read_table
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,3 +54,31 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages that an earlier one has, and the number of lines it lost."""
     return without_repeated_runs(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def repetition_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Repetition counts and verdict for every document."""
+    return repetition_rules(read_table(spark, folder, "documents"))
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the token ids of all documents to files, and list the documents as read back from them."""
+    path = new_output_dir(spark, "token-files")
+    write_token_files(read_table(spark, folder, "documents"), path)
+    return token_file_index(spark, path)
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Write conversations as training text, and describe each as read back: its turns and what lies under the loss mask."""
+    written = stored(chat_format.format_conversations(turns), "conversations")
+    texts = written.select("conv_id", chat_format.formatted_text().alias("text"), chat_format.loss_text().alias("loss"))
+    read = texts.select("conv_id", "loss", F.length("text").alias("chars"), chat_format.turns(F.col("text")).alias("turns"))
+    plain = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return read.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(plain, 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        F.col("chars").cast("long").alias("formatted_chars"),
+    )

@@ -22,7 +22,7 @@ from pyspark.sql.types import LongType
 from tokenizers import Tokenizer
 
 #: Distinct words whose counts a task remembers at a time.
-_MEMO = 500_000
+_MEMO = 200_000
 
 
 def byte_vocabulary(path: str) -> list[bytes]:

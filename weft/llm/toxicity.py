@@ -35,7 +35,7 @@ WINDOW = 10
 
 _WORD = re.compile(r"\w+")
 _QUOTES = frozenset("\"'«»“”„‘’‹›")
-_MEMO = 500_000
+_MEMO = 200_000
 
 
 class FuzzyLexicon:

@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 
 #: Characters handled at once; bounds a task's memory apart from single longer texts.
-CHUNK_CHARS = 2_000_000
+CHUNK_CHARS = 400_000
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
