@@ -20,6 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weft.llm.tables import small_batches
 from weft.llm.words import chunks, mix
 
 Q = 12
@@ -179,6 +180,7 @@ def _searcher(index: Broadcast):
 
 def leaks_in(text: str, benchmark: DataFrame) -> Column:
     """Matches of benchmark items in the column ``text``: an array of ``(item_id, start, end, edits)``."""
+    small_batches(benchmark.sparkSession)
     items = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("long"), "text").distinct()
     blocks = int((items.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS) + 1
     found = []

@@ -10,6 +10,7 @@ from weft.llm.benchmark_leaks import benchmark_leaks as find_leaks
 from weft.llm.line_runs import without_repeated_runs
 from weft.llm.near_duplicates import near_duplicate_groups
 from weft.llm.packing import pack_sequences
+from weft.llm.personal_data import PATTERNS, personal_spans, span_text
 from weft.llm.repetition import repetition_rules
 from weft.llm.tables import stored
 from weft.llm.token_counts import token_count
@@ -82,3 +83,14 @@ def formatted_conversations(turns: DataFrame) -> DataFrame:
         F.sha2("loss", 256).alias("loss_sha256"),
         F.col("chars").cast("long").alias("formatted_chars"),
     )
+
+
+def _is_kind(number: int):
+    return lambda span: span["kind"] == number
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of every document: matches by kind, their digest, and all spans with the disclosing terms."""
+    found = personal_spans(read_table(spark, folder, "documents"))
+    counts = [F.size(F.filter("base", _is_kind(k))).cast("long").alias(f"n_{kind}") for k, kind in enumerate(PATTERNS)]
+    return found.select("doc_id", *counts, F.sha2(span_text(F.col("base")), 256).alias("base_sha256"), span_text(F.col("spans")).alias("spans"))

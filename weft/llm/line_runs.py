@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from weft.llm.tables import stored
+from weft.llm.tables import small_batches, stored
 from weft.llm.words import chunks
 
 MIN_WORDS = 50
@@ -97,6 +97,7 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     ``docs`` has a ``doc_key`` beside ``doc_id`` and ``text``.  Copies are ordered
     by ``doc_id``, then place; a run may lie in one document twice.
     """
+    small_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), "doc_key", F.coalesce("text", F.lit("")).alias("text"))
     lines = stored(texts.mapInPandas(_line_rows(min_words), _LINES), "lines")
     ranks = _suffix_ranks(lines, min_words)

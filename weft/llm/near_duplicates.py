@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weft.llm.tables import connected, stored
+from weft.llm.tables import connected, small_batches, stored
 from weft.llm.words import chunks, mix, occurrences, shingles
 
 SHINGLE_WORDS = 5
@@ -136,6 +136,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     counts as empty; empty texts are copies of one another.  Rows without a
     ``doc_id`` are left out.  An empty table gives no rows; other columns are ignored.
     """
+    small_batches(docs.sparkSession)
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     keyed = texts.select("doc_id", "text", F.md5("text").alias("copy_key"))
     signed = stored(keyed.mapInPandas(_band_keys, "doc_id long, copy_key string, bands array<long>"), "signatures")

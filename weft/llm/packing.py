@@ -84,7 +84,7 @@ def pack_sequences(lengths: DataFrame, sizes: tuple[int, ...] = SIZES) -> DataFr
     lengths have nothing to pack and give no row; a null ``doc_id`` stays null.
     """
     most = max(sizes)
-    rows = lengths.select(F.col("doc_id").cast("long"), F.col("n_tokens").cast("long").alias("total")).where("total > 0")
+    rows = stored(lengths.select(F.col("doc_id").cast("long"), F.col("n_tokens").cast("long").alias("total")), "lengths").where("total > 0")
     pieces = rows.select("doc_id", "total", F.explode(F.expr(f"sequence(0L, total - 1, {most}L)")).alias("start"))
     pieces = stored(pieces.select("doc_id", "start", F.least(F.col("total") - F.col("start"), F.lit(most)).alias("n_tokens")), "pieces")
     tasks = pieces.count() // PIECES_PER_TASK + 1

@@ -8,6 +8,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from weft.llm.tables import small_batches
+
 MIN_WORDS = 50
 #: Largest share of a text's characters that may lie in later copies of its own n-grams, by words in the n-gram.
 MAX_COVERED = {5: 0.15, 6: 0.14, 7: 0.13, 8: 0.12, 9: 0.11, 10: 0.10}
@@ -106,4 +108,5 @@ def repetition_rules(docs: DataFrame) -> DataFrame:
     n-grams and lines than the limits allow.  A null text counts as empty, so it
     fails.  Repeated rows get a row each; other columns are ignored.
     """
+    small_batches(docs.sparkSession)
     return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInPandas(_reports, f"doc_id long, {REPORT}")

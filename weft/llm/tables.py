@@ -2,12 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weft.session import new_output_dir
 
 
+#: Rows that Python tasks get at once when they hold whole texts.
+TEXTS_PER_BATCH = 1_000
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Let this session hand Python tasks few rows at once, as whole texts are long; a smaller setting stays."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(key)) <= TEXTS_PER_BATCH:
+        spark.conf.set(key, TEXTS_PER_BATCH)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet under the shared folder and read it back.
 

@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 from tokenizers import Tokenizer
 
+from weft.llm.tables import small_batches
+
 #: Distinct words whose counts a task remembers at a time.
 _MEMO = 200_000
 
@@ -99,6 +101,7 @@ def token_count(spark: SparkSession, text: str, vocabulary: str | None = None) -
     ``vocabulary`` is the path of a byte-level vocabulary file on the driver, by
     default ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names.
     """
+    small_batches(spark)
     counter = PieceCounter(byte_vocabulary(vocabulary or default_vocabulary()))
     return _counter(spark.sparkContext.broadcast(counter))(F.col(text))
 

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from weft.llm.tables import small_batches
 from weft.llm.words import chunks
 
 BLOCK = 128
@@ -147,6 +148,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str | None = N
     all machines.
     """
     tokenizer_path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    small_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     ordered.withColumn("part", F.spark_partition_id()).mapInPandas(_segments(tokenizer_path), _FILES).write.parquet(path)

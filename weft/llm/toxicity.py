@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from weft.llm.tables import stored
+from weft.llm.tables import small_batches, stored
 
 #: Labelled documents of each class that the model is fitted on, at most.
 SAMPLE_PER_CLASS = 5_000
@@ -209,6 +209,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 
 def toxicity(text: str, model: ToxicityModel, docs: DataFrame) -> Column:
     """Score of the column ``text`` of ``docs``, from 0 to 1; a null text counts as empty."""
+    small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return _scorer(shared)(F.col(text))
 
