@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from weft.llm.tables import small_batches, stored
+from weft.llm.tables import apart, small_batches, stored
 from weft.llm.words import chunks
 
 MIN_WORDS = 50
@@ -145,7 +145,10 @@ def without_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
     Rows repeated whole are one document: they get the same text.
     """
     keyed = _keyed(docs.drop("removed_lines", "doc_key"))
-    removed = repeated_lines(keyed, min_words).groupBy("doc_key").agg(F.collect_list("line").alias("gone"))
-    joined = keyed.join(stored(removed, "removed-lines"), "doc_key", "left")
-    count = F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).cast("long")
-    return joined.withColumn("text", _without_lines("text", "gone")).withColumn("removed_lines", count).drop("doc_key", "gone")
+    removed = stored(repeated_lines(keyed, min_words).groupBy("doc_key").agg(F.collect_list("line").alias("gone")), "removed-lines")
+    touched, whole = apart(keyed, F.col("doc_key"), removed.select("doc_key"))
+    touched = touched.join(removed, "doc_key", "left").withColumn("text", _without_lines("text", "gone"))
+    touched = touched.withColumn("removed_lines", F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).cast("long"))
+    whole = whole.withColumn("removed_lines", F.lit(0).cast("long"))
+    columns = [c for c in whole.columns if c != "doc_key"]
+    return touched.select(columns).union(whole.select(columns))

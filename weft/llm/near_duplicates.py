@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weft.llm.tables import connected, small_batches, stored
+from weft.llm.tables import apart, connected, small_batches, stored
 from weft.llm.words import chunks, mix, occurrences, shingles
 
 SHINGLE_WORDS = 5
@@ -100,24 +100,21 @@ def _alike(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def _links(members: DataFrame, sets: DataFrame) -> DataFrame:
     """Links between similar documents that share a ``bucket``, without forming all pairs.
 
-    A bucket's leaders are compared with all its members.  Members like no leader
-    so far elect further leaders, twice as many each round, until none is left.
-    Buckets elect by different hashes, so documents that share several buckets
-    meet under different leaders.
+    A bucket's members are compared with a leader.  Those unlike it elect leaders
+    among themselves, twice as many each round, until none is left.  A document
+    leads in most of its buckets or in none, so a large group is compared with few
+    leaders; links between followers show in the buckets that lack their leaders.
     """
-    spark = members.sparkSession
-    found = spark.createDataFrame([], "a long, b long")
+    found = members.sparkSession.createDataFrame([], "a long, b long")
     waiting, seats = members, 1
     while not waiting.isEmpty():
         ballots = waiting.withColumn("seat", F.explode(F.sequence(F.lit(1), F.lit(seats))))
-        leaders = ballots.groupBy("bucket", "seat").agg(F.min(F.struct(F.xxhash64("doc_id", "bucket", "seat"), "doc_id"))["doc_id"].alias("leader"))
-        leaders = stored(leaders.select("bucket", "leader").distinct(), "leaders")
-        pairs = members.join(leaders, "bucket").where("doc_id <> leader").select(F.col("doc_id").alias("a"), F.col("leader").alias("b")).distinct()
-        alike = stored(_alike(pairs, sets), "alike")
+        leaders = ballots.groupBy("bucket", "seat").agg(F.min(F.struct(F.xxhash64("doc_id", "seat"), "doc_id"))["doc_id"].alias("leader"))
+        met = waiting.join(stored(leaders.select("bucket", "leader").distinct(), "leaders"), "bucket")
+        met = stored(met.select("bucket", F.col("doc_id").alias("a"), F.col("leader").alias("b")), "met")
+        alike = stored(_alike(met.where("a <> b").select("a", "b").distinct(), sets), "alike")
         found = found.union(alike)
-        settled = leaders.select("bucket", F.col("leader").alias("doc_id")).union(
-            members.join(leaders, "bucket").join(alike, (F.col("doc_id") == F.col("a")) & (F.col("leader") == F.col("b"))).select("bucket", "doc_id"),
-        )
+        settled = met.where("a = b").select("bucket", "a").union(met.join(alike, ["a", "b"]).select("bucket", "a")).toDF("bucket", "doc_id")
         waiting = stored(waiting.join(settled, ["bucket", "doc_id"], "left_anti"), "waiting")
         seats *= 2
     return found
@@ -147,7 +144,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     members = distinct.select("doc_id", F.explode("bands").alias("bucket")).distinct()
     shared = members.groupBy("bucket").count().where("count > 1").select("bucket")
     members = stored(members.join(shared, "bucket"), "members")
-    sets = texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi").mapInPandas(_shingle_sets, "doc_id long, shingles array<int>")
+    chosen = members.select("doc_id").distinct()
+    sets = apart(texts, F.col("doc_id"), chosen)[0].join(chosen, "doc_id", "left_semi").mapInPandas(_shingle_sets, "doc_id long, shingles array<int>")
     sets = stored(sets.dropDuplicates(["doc_id"]), "shingles")
 
     groups = connected(copies.union(_links(members, sets)))
@@ -166,6 +164,8 @@ def one_of_each(docs: DataFrame) -> DataFrame:
     Rows repeated whole are kept once; rows without a ``doc_id`` are kept as they are.
     """
     surplus = stored(near_duplicate_groups(docs).where("doc_id <> group_id").select("doc_id"), "surplus")
-    kept = docs.join(surplus, "doc_id", "left_anti").select(docs.columns)
-    named = kept.where("doc_id is not null").dropDuplicates(["doc_id"])
-    return named.union(kept.where("doc_id is null"))
+    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    named, nameless = docs.where("doc_id is not null"), docs.where("doc_id is null")
+    doubtful, single = apart(named, F.col("doc_id"), surplus.union(repeated))
+    kept = doubtful.join(surplus, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    return kept.select(docs.columns).union(single).union(nameless)

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pandas as pd
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from weft.session import new_output_dir
 
@@ -30,6 +34,38 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: Size of the bit map that ``apart`` sends to all tasks: 8 MB, whatever the number of keys.
+FILTER_BITS = 1 << 26
+
+
+def apart(df: DataFrame, key: Column, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split ``df`` into rows whose ``key`` may be in the one column of ``keys``, and rows whose isn't.
+
+    Only the first part needs a join, so the long texts of the others are never
+    shuffled.  Keys share the bits of a map of fixed size: the more keys there are,
+    the more other rows join in vain, with the same result.
+    """
+
+    def bit(column: Column) -> Column:
+        return F.pmod(F.xxhash64(column.cast("long")), F.lit(FILTER_BITS))
+
+    bits = keys.select(bit(F.col(keys.columns[0])).alias("bit"))
+    words = bits.groupBy(F.floor(F.col("bit") / 64).cast("int").alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, int(bit % 64))")).alias("bits")).toPandas()
+    table = np.zeros(FILTER_BITS // 64, np.int64)
+    table[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+    known = _in_map(df.sparkSession.sparkContext.broadcast(table))(bit(key))
+    return df.where(known), df.where(~known)
+
+
+def _in_map(table: Broadcast):
+    @F.pandas_udf(BooleanType())
+    def known(bits: pd.Series) -> pd.Series:
+        at = bits.to_numpy(np.int64)
+        return pd.Series((table.value[at >> 6] >> (at & 63)) & 1 == 1)
+
+    return known
+
+
 def connected(edges: DataFrame) -> DataFrame:
     """Group ids linked by ``edges(a, b)``: rows ``(id, group)``, the group being its smallest id.
 

@@ -67,7 +67,9 @@ class FuzzyLexicon:
             self.states[nodes] = len(self.sets)
             self.sets.append(nodes)
             self.moves.append({})
-            self.found.append(max((2 - e for n, e in nodes if self.ends[n] >= e), default=0))
+            whole = max((2 - e for n, e in nodes if self.ends[n] >= e), default=0)
+            cut = any(self.ends[child] > 0 for n, e in nodes if n and not e for child in self.children[n].values())
+            self.found.append(max(whole, int(cut)))
         return self.states[nodes]
 
     def _move(self, state: int, c: str) -> int:
