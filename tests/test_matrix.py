@@ -154,3 +154,12 @@ def test_chained_view_matches_functions(spark):
     assert as_set(m.add(m.transpose()).subtract(m.transpose()).df) == as_set(a)
     assert as_set(m.binarize().hadamard(m.binarize()).df) == as_set(mx.binarize(a))
     assert as_set(m.row_sums()) == as_set(mx.row_sums(a))
+
+
+@pytest.mark.parametrize("threshold,shared,size", [(0.07, 7, 100), (0.28, 7, 25), (0.55, 11, 20), (0.81, 81, 100)])
+def test_pairs_exactly_at_the_threshold_are_found(spark, threshold, shared, size):
+    from weft.operators.similarity import jaccard_at_least
+
+    cells = [(1, c) for c in range(size)] + [(2, c) for c in range(shared)]
+    found = jaccard_at_least(spark.createDataFrame(cells, "row long, col long"), threshold).collect()
+    assert [(r.a, r.b, r.shared) for r in found] == [(1, 2, shared)]

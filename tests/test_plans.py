@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from weft_testing import data_dir, rows_of
 from weft.operators import text as ops
-from weft.operators.relational import join_small, top_k
+from weft.operators.relational import top_k
 from weft.session import read_table
 
 
@@ -34,15 +34,10 @@ def test_symbol_filter_reaches_the_scan(spark):
     assert "price_open" not in p.split("ReadSchema:")[1].splitlines()[0]
 
 
-def test_small_side_is_broadcast_after_a_bounded_check(spark):
+def test_spark_broadcasts_a_small_side_by_its_size(spark):
     q = read_table(spark, data_dir("sf0.01"), "stock_quotes").select("symbol", "ymd", "price_close")
     d = read_table(spark, data_dir("sf0.01"), "stock_dividends").select("symbol", "ymd", "dividend")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        assert "BroadcastHashJoin" in plan(join_small(q, d, ["symbol", "ymd"]))
-        assert "BroadcastHashJoin" not in plan(join_small(q, d, ["symbol", "ymd"], max_rows=5))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan(q.join(d, ["symbol", "ymd"]))
 
 
 def test_top_k_avoids_a_full_sort(spark):

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from weft.operators import records
-from weft.operators.relational import group_stats, join_small
+from weft.operators.relational import group_stats
 from weft.plans.series_jobs import align_closes
 
 
@@ -21,8 +21,7 @@ def test_duplicate_keys_multiply_in_joins(spark):
     d = dt.date(2010, 1, 4)
     prices = spark.createDataFrame([(d, 10.0)], "ymd date, price_close double")
     divs = spark.createDataFrame([(d, 0.1), (d, 0.2), (dt.date(2010, 1, 9), 0.3)], "ymd date, dividend double")
-    assert join_small(prices, divs, "ymd").count() == 2
-    assert join_small(prices, divs, "ymd", max_rows=1).count() == 2
+    assert prices.join(divs, "ymd").count() == 2
 
 
 def test_alignment_drops_dates_missing_from_any_series(spark):

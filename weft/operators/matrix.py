@@ -17,6 +17,8 @@ from typing import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weft.session import checkpointed
+
 
 # Target rows per side of one salt bucket of a hot inner index.
 CELL_ROWS = 2_000
@@ -232,7 +234,7 @@ def multiply(a: DataFrame, b: DataFrame, cell_rows: int = CELL_ROWS) -> DataFram
     Both inputs are checkpointed first: the sizing job and both sides of the
     join read them, and a lost executor never recomputes their lineage.
     """
-    a, b = a.checkpoint(), b.checkpoint()
+    a, b = checkpointed(a), checkpointed(b)
     x = a.select(F.col(ROW).alias("_i"), F.col(COL).alias("_k"), F.col(VAL).alias("_a"))
     y = b.select(F.col(ROW).alias("_k"), F.col(COL).alias("_j"), F.col(VAL).alias("_b"))
     pairs, rows = salted_join(x, y, "_k", "_i", "_j", cell_rows)
@@ -248,7 +250,7 @@ def gram(m: DataFrame, cell_rows: int = CELL_ROWS) -> DataFrame:
     mirrored afterwards, which halves the shuffle and the aggregation.  The
     input is checkpointed once, since the sizing job and both join sides read it.
     """
-    m = m.checkpoint()
+    m = checkpointed(m)
     x = m.select(F.col(ROW).alias("_i"), F.col(COL).alias("_k"), F.col(VAL).alias("_a"))
     y = m.select(F.col(ROW).alias("_j"), F.col(COL).alias("_k"), F.col(VAL).alias("_b"))
     pairs, rows = salted_join(x, y, "_k", "_i", "_j", cell_rows)

@@ -13,10 +13,6 @@ from typing import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows a join side may hold before it is no longer replicated to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
 def _cols(cols: Iterable[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
@@ -121,28 +117,6 @@ def union_all(dfs: Sequence[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, dfs)
 
 
-def is_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def join_small(
-    left: DataFrame,
-    right: DataFrame,
-    on,
-    how: str = "inner",
-    max_rows: int = BROADCAST_ROW_LIMIT,
-) -> DataFrame:
-    """Join, replicating ``right`` to every task only when it is proven small.
-
-    The size check reads at most ``max_rows + 1`` rows of ``right``.  Beyond the
-    limit the join falls back to a shuffle join (and AQE may still pick a
-    broadcast at run time from real sizes).
-    """
-    side = F.broadcast(right) if is_small(right, max_rows) else right
-    return left.join(side, on, how)
-
-
 def align_on_key(series: Sequence[DataFrame], key: str, how: str = "inner") -> DataFrame:
     """N-way join of several tables on one key (a "star" co-group).
 

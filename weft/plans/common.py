@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weft.session import new_output_dir
+from weft.session import checkpointed, new_output_dir
 from weft.sources.delimited import read_delimited, write_delimited
 
 
@@ -18,9 +18,10 @@ def publish_tsv(df: DataFrame, name: str, out_dir: str | None = None, reread: bo
     With ``reread`` the returned DataFrame is the written folder read back with
     ``df``'s schema, which cuts the lineage and proves the output parses; use it
     only when no text field can hold a tab or line break.  Otherwise ``df`` is
-    returned as is.
+    computed once, and written and returned from its checkpoint.
     """
     spark = df.sparkSession
     path = output_dir(spark, name, out_dir)
+    df = df if reread else checkpointed(df)
     write_delimited(df, path)
     return read_delimited(spark, path, df.schema) if reread else df

@@ -12,11 +12,10 @@ from pyspark.sql.types import (
     DateType, DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType,
 )
 
-from weft.operators.relational import join_small
 from weft.plans.common import output_dir
 from weft.plans.series_jobs import QUOTE_COLUMNS, align_closes
 from weft.plans.tweet_jobs import TWEET_COLUMNS
-from weft.session import read_table
+from weft.session import checkpointed, read_table
 from weft.sources import delimited as dl
 from weft.sources.text import file_name_to_key, key_to_file_name, read_lines, write_lines
 
@@ -48,6 +47,7 @@ def numbered_copy(spark: SparkSession, text_dir: str, out_dir: str | None = None
     named = lines.select(
         file_name_to_key(F.element_at(F.split("file", "/"), -1), ".txt").alias("play"), "num", "line"
     )
+    named = checkpointed(named)
     write_lines(named, output_dir(spark, "numbered_copy", out_dir), ["num", "line"])
     return named
 
@@ -57,7 +57,7 @@ def plain_copy(spark: SparkSession, text_dir: str, out_dir: str | None = None) -
     lines = read_lines(spark, text_dir)
     path = output_dir(spark, "plain_copy", out_dir)
     write_lines(lines, path, ["line"])
-    return read_lines(spark, path)
+    return read_lines(spark, path, strip_cr=False)
 
 
 def read_word_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -198,7 +198,7 @@ def price_dividends_files(
     """
     quotes = read_symbol_files(spark, _symbol_paths(quotes_dir, symbols))
     dividends = read_symbol_files(spark, _symbol_paths(dividends_dir, symbols), DIVIDEND_FILE_SCHEMA)
-    joined = join_small(quotes.select("symbol", "ymd", "price_close"), dividends, ["symbol", "ymd"])
+    joined = quotes.select("symbol", "ymd", "price_close").join(dividends, ["symbol", "ymd"])
     out = joined.select("symbol", "ymd", "price_close", "dividend")
     path = output_dir(spark, "price_dividends_multi", out_dir)
     dl.write_delimited(out, path)
@@ -252,7 +252,7 @@ def ingest_dividend_files(spark: SparkSession, folder: str, out_dir: str | None
 
 def _publish_validated(spark, checked: DataFrame, name: str, out_dir: str | None, table: str, partition: str | None = None) -> DataFrame:
     path = output_dir(spark, name, out_dir)
-    checked = checked.checkpoint()
+    checked = checkpointed(checked)
     keep = ["symbol"] if "symbol" in checked.columns else []
     dl.bad_rows(checked, keep).write.mode("errorifexists").parquet(f"{path}/quarantine")
     good = dl.good_rows(checked)
@@ -260,7 +260,7 @@ def _publish_validated(spark, checked: DataFrame, name: str, out_dir: str | None
     if partition:
         writer = writer.partitionBy(partition)
     writer.parquet(f"{path}/{table}")
-    return spark.read.parquet(f"{path}/{table}").select(*good.columns)
+    return spark.read.schema(good.schema).parquet(f"{path}/{table}").select(*good.columns)
 
 
 def validate_quote_file(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -271,12 +271,13 @@ def validate_quote_file(spark: SparkSession, path: str | list[str]) -> DataFrame
 def load_tweet_dump(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Load a tab-separated tweet dump with the six-field schema, quarantining malformed lines.
 
-    Fields are kept verbatim (``\\N`` stays text).  Valid lines are appended to
+    Ids and time are required.  Fields are kept verbatim (``\\N`` stays text).  Valid lines are appended to
     ``<out>/tweets``; malformed ones go to ``<out>/quarantine`` with their raw text.
     """
-    checked = dl.read_validated(spark, folder, TWEET_DUMP_SCHEMA, sep="\t", empty_as_null=False)
+    rules = [(f"missing {c}", F.col(c).isNull()) for c in ("tweet_id", "created_at", "user_id")]
+    checked = dl.read_validated(spark, folder, TWEET_DUMP_SCHEMA, sep="\t", empty_as_null=False, rules=rules)
     path = output_dir(spark, "tweet_dump", out_dir)
-    checked = checked.checkpoint()
+    checked = checkpointed(checked)
     dl.bad_rows(checked).write.mode("errorifexists").parquet(f"{path}/quarantine")
     dl.good_rows(checked).write.mode("append").parquet(f"{path}/tweets")
     return spark.read.parquet(f"{path}/tweets")

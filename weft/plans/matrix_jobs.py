@@ -8,13 +8,15 @@ marks its stored cells with 1.  The document matrix D does the same for
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weft.operators import matrix as mx
 from weft.operators import tfidf
 from weft.plans.common import output_dir, publish_tsv
-from weft.session import read_table
+from weft.session import checkpointed, read_table
 from weft.sources.delimited import read_delimited, write_delimited
 
 # Reference SQL for the matrices the jobs start from.
@@ -189,6 +191,31 @@ def word_weights(spark: SparkSession, base_dir: str) -> DataFrame:
     return tfidf.word_weights(document_matrix(spark, base_dir)).withColumnRenamed("col", "word")
 
 
+MATRIX_MAP_VALUES_SQL = f"""
+SELECT doc_id, word, log2(1 / val) AS val FROM ({MATRIX_L1_NORMALIZE_SQL}) WHERE val > 0 AND log2(1 / val) <> 0
+"""
+
+
+def information(share: Column) -> Column:
+    """Bits of information in an event of this probability; null where there is none."""
+    return F.when(share > 0, F.log2(1 / share))
+
+
+def matrix_map_values(spark: SparkSession, base_dir: str, f: Callable[[Column], Column] = information) -> DataFrame:
+    """A function of every stored term frequency, by default each word's information in its document."""
+    m = mx.map_values(mx.l1_normalize_rows(document_matrix(spark, base_dir)), f)
+    return m.select(F.col("row").alias("doc_id"), F.col("col").alias("word"), "val")
+
+
+VECTOR_TO_MATRIX_SQL = f"SELECT 1::BIGINT AS row, col, sum(val) AS val FROM {DOCS_SQL} GROUP BY 2 HAVING sum(val) <> 0"
+
+
+def vector_to_matrix(spark: SparkSession, base_dir: str, row: int = 1) -> DataFrame:
+    """The corpus-wide word totals as a matrix of one row."""
+    totals = mx.col_sums(document_matrix(spark, base_dir), "total").where("total <> 0")
+    return mx.vector_to_matrix(totals, row, val="total").withColumn("row", F.col("row").cast("long"))
+
+
 def _first_doc_sql() -> str:
     return f"(SELECT min(row) FROM {DOCS_SQL})"
 
@@ -239,7 +266,7 @@ def follow_path_counts(spark: SparkSession, base_dir: str, k: int = 3) -> DataFr
     b = mx.binarize(follow_matrix(spark, base_dir), "bigint")
     w = b
     for _ in range(k - 1):
-        w = mx.multiply(w, b).checkpoint()
+        w = checkpointed(mx.multiply(w, b))
     return w.select(F.col("row").alias("user_a"), F.col("col").alias("user_b"), F.col("val").cast("bigint").alias("paths"))
 
 

@@ -8,11 +8,11 @@ by symbol), or for dividends by dividend rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weft.operators import records
-from weft.operators.relational import group_averages, group_stats, join_small
+from weft.operators.relational import group_averages, group_stats, top_k_per_group
 from weft.plans.common import output_dir, publish_tsv
 from weft.session import read_table
 from weft.sources import fs, versioned
@@ -121,15 +121,15 @@ WHERE q.symbol = {_busiest_sql('stock_dividends')}
 def price_dividends(spark: SparkSession, base_dir: str, symbol: str | None = None, out_dir: str | None = None) -> DataFrame:
     """Closing price beside the dividend on each dividend date of one symbol, written as TSV.
 
-    The dividends of one symbol are few, so they are replicated to the quote scan
-    when a bounded count proves it; repeated keys multiply rows as in any join.
+    Spark replicates the dividends to the quote scan when their real size allows;
+    repeated keys multiply rows as in any join.
     """
     quotes = read_table(spark, base_dir, "stock_quotes")
     dividends = read_table(spark, base_dir, "stock_dividends")
     symbol = symbol or _dividend_symbol(dividends)
     q = quotes.where(F.col("symbol") == symbol).select("ymd", "price_close")
     d = dividends.where(F.col("symbol") == symbol).select("ymd", "dividend")
-    joined = join_small(q, d, "ymd").select("ymd", "price_close", "dividend")
+    joined = q.join(d, "ymd").select("ymd", "price_close", "dividend")
     return publish_tsv(joined, "price_dividends", out_dir)
 
 
@@ -151,7 +151,7 @@ def price_dividends_left(spark: SparkSession, base_dir: str, symbol: str | None
         cond = cond & (F.col("ymd") >= F.lit(f"{year:04d}-01-01").cast("date")) & (F.col("ymd") < F.lit(f"{year + 1:04d}-01-01").cast("date"))
     q = quotes.where(cond).select("ymd", "price_close")
     d = dividends.where(F.col("symbol") == symbol).select("ymd", "dividend")
-    return join_small(q, d, "ymd", "left").select("ymd", "price_close", "dividend")
+    return q.join(d, "ymd", "left").select("ymd", "price_close", "dividend")
 
 
 def _align_sql(n: int = 4) -> str:
@@ -298,3 +298,52 @@ def dividend_yield_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
     closes = quotes.groupBy("symbol", year).agg(F.avg("price_close").alias("mean_close"))
     joined = paid.join(closes, ["symbol", "year"]).where(F.col("mean_close") > 0)
     return joined.select("symbol", "year", "dividends", "mean_close", (F.col("dividends") / F.col("mean_close")).alias("yield"))
+
+
+LATEST_QUOTES_SQL = """(
+  SELECT * FROM stock_quotes WHERE {0} IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY symbol, ymd ORDER BY ingested_at DESC NULLS LAST, {0}) = 1)"""
+
+
+def _latest_quotes(spark: SparkSession, base_dir: str, value: str) -> DataFrame:
+    """One ``value`` per symbol and trading day: of the latest delivery that has it, the lowest on ties."""
+    quotes = read_table(spark, base_dir, "stock_quotes").where(F.col(value).isNotNull()).select("symbol", "ymd", value, "ingested_at")
+    latest = F.max(F.struct("ingested_at", (-F.col(value)).alias("negated")))
+    return quotes.groupBy("symbol", "ymd").agg(latest.alias("latest")).select("symbol", "ymd", (-F.col("latest.negated")).alias(value))
+
+
+PRICE_MOVING_AVERAGE_SQL = f"""
+SELECT symbol, ymd, price_adj_close,
+       CASE WHEN count(*) OVER w = 20 THEN avg(price_adj_close) OVER w END AS moving_average
+FROM {LATEST_QUOTES_SQL.format("price_adj_close")}
+WINDOW w AS (PARTITION BY symbol ORDER BY ymd ROWS 19 PRECEDING)
+"""
+
+
+def price_moving_average(spark: SparkSession, base_dir: str, days: int = 20) -> DataFrame:
+    """Per symbol, the mean adjusted close of each trading day and the ``days - 1`` before it; null until there are as many."""
+    window = Window.partitionBy("symbol").orderBy("ymd").rowsBetween(1 - days, 0)
+    mean = F.when(F.count(F.lit(1)).over(window) == days, F.avg("price_adj_close").over(window))
+    return _latest_quotes(spark, base_dir, "price_adj_close").withColumn("moving_average", mean)
+
+
+YEARLY_VOLUME_LEADERS_SQL = f"""
+SELECT year, row_number() OVER (PARTITION BY year ORDER BY volume DESC, symbol)::INTEGER AS rank, symbol, volume
+FROM (SELECT year(ymd)::INTEGER AS year, symbol, sum(volume)::BIGINT AS volume FROM {LATEST_QUOTES_SQL.format("volume")} GROUP BY 1, 2)
+QUALIFY rank <= 10
+"""
+
+
+def yearly_volume_leaders(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """Per calendar year, the ``k`` symbols with the highest traded volume; corrected deliveries count a day once."""
+    totals = _latest_quotes(spark, base_dir, "volume").groupBy(F.year("ymd").alias("year"), "symbol").agg(F.sum("volume").alias("volume"))
+    leaders = top_k_per_group(totals, ["year"], [F.desc("volume"), F.asc("symbol")], k, rank="rank")
+    return leaders.select("year", "rank", "symbol", "volume")
+
+
+QUOTES_BY_DATE_PREFIX_SQL = "SELECT * FROM stock_quotes WHERE starts_with(strftime(ymd, '%Y-%m-%d'), '2016-12')"
+
+
+def quotes_by_date_prefix(spark: SparkSession, base_dir: str, prefix: str = "2016-12") -> DataFrame:
+    """All quotes whose date, written ``yyyy-MM-dd``, starts with ``prefix``."""
+    return read_table(spark, base_dir, "stock_quotes").where(F.col("ymd").cast("string").startswith(prefix) | F.lit(prefix == ""))

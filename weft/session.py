@@ -48,6 +48,12 @@ def shared_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df.checkpoint()``, with the checkpoint folder set first where a local session has none."""
+    shared_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def new_output_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unused folder path under the shared root for one job's output."""
     return f"{shared_root(spark)}/weft-out/{name}-{uuid.uuid4().hex[:12]}"

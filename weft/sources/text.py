@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from weft.sources import fs
 
 # File-name characters escaped when a key value names a file (besides "%" itself).
-_UNSAFE_NAME_CHARS = '/\\:*?"<>|%\n\r\t'
+_UNSAFE_NAME_CHARS = '/\\:*?"<>|%[]{}\n\r\t'
 
 
 def key_to_file_name(value: str) -> str:

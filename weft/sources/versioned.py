@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weft.sources import fs
+from weft.session import checkpointed
 
 
 def current_version(spark: SparkSession, table_dir: str) -> int | None:
@@ -64,7 +65,7 @@ def merge_partitions(
         reader = spark.read.schema(schema) if schema is not None else spark.read
         old = reader.parquet(table_dir).where(F.col(partition_col).isin(touched))
         rows = old.unionByName(batch)
-    merged = merge(rows).checkpoint()
+    merged = checkpointed(merge(rows))
     (
         # One group of tasks per partition value, so each touched partition gets
         # a few files rather than one per shuffle task.
