@@ -27,6 +27,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 16
 ROWS_PER_BAND = 4
+#: Narrower buckets made of each band and one of so many bands behind it.
+NARROWER = 4
 
 
 def dart_signatures(elements: np.ndarray, per_text: np.ndarray, k: int) -> np.ndarray:
@@ -100,24 +102,14 @@ def _alike(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def _links(members: DataFrame, sets: DataFrame) -> DataFrame:
     """Links between similar documents that share a ``bucket``, without forming all pairs.
 
-    A bucket's members are compared with a leader.  Those unlike it elect leaders
-    among themselves, twice as many each round, until none is left.  A document
-    leads in most of its buckets or in none, so a large group is compared with few
-    leaders; links between followers show in the buckets that lack their leaders.
+    Each bucket compares its members with one leader: the one that shares most
+    buckets with others, which in a large group is the text that the rest were made
+    from.  Texts unlike that leader meet in their narrower buckets.
     """
-    found = members.sparkSession.createDataFrame([], "a long, b long")
-    waiting, seats = members, 1
-    while not waiting.isEmpty():
-        ballots = waiting.withColumn("seat", F.explode(F.sequence(F.lit(1), F.lit(seats))))
-        leaders = ballots.groupBy("bucket", "seat").agg(F.min(F.struct(F.xxhash64("doc_id", "seat"), "doc_id"))["doc_id"].alias("leader"))
-        met = waiting.join(stored(leaders.select("bucket", "leader").distinct(), "leaders"), "bucket")
-        met = stored(met.select("bucket", F.col("doc_id").alias("a"), F.col("leader").alias("b")), "met")
-        alike = stored(_alike(met.where("a <> b").select("a", "b").distinct(), sets), "alike")
-        found = found.union(alike)
-        settled = met.where("a = b").select("bucket", "a").union(met.join(alike, ["a", "b"]).select("bucket", "a")).toDF("bucket", "doc_id")
-        waiting = stored(waiting.join(settled, ["bucket", "doc_id"], "left_anti"), "waiting")
-        seats *= 2
-    return found
+    first = F.min(F.struct(-F.col("company"), F.xxhash64("doc_id"), "doc_id"))["doc_id"]
+    leaders = stored(members.groupBy("bucket").agg(first.alias("b")), "leaders")
+    pairs = members.join(leaders, "bucket").where("doc_id <> b").select(F.col("doc_id").alias("a"), "b").distinct()
+    return stored(_alike(pairs, sets), "alike")
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -141,9 +133,14 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     copies = signed.select("doc_id", "copy_key").join(firsts.where("copies > 1"), "copy_key").select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
 
     distinct = signed.join(firsts.select("copy_key", F.col("first_id").alias("doc_id")), ["copy_key", "doc_id"], "left_semi")
-    members = distinct.select("doc_id", F.explode("bands").alias("bucket")).distinct()
-    shared = members.groupBy("bucket").count().where("count > 1").select("bucket")
+    wide = F.transform("bands", lambda band, i: F.transform(
+        F.sequence(F.lit(0), F.lit(NARROWER)), lambda step: F.xxhash64(band, F.get("bands", (i + step) % BANDS), step)
+    ))
+    members = distinct.select("doc_id", F.explode(F.flatten(wide)).alias("bucket")).distinct()
+    shared = members.groupBy("bucket").count().where("count > 1")
     members = stored(members.join(shared, "bucket"), "members")
+    company = members.groupBy("doc_id").agg(F.sum("count").alias("company"))
+    members = stored(members.select("bucket", "doc_id").join(company, "doc_id"), "members")
     chosen = members.select("doc_id").distinct()
     sets = apart(texts, F.col("doc_id"), chosen)[0].join(chosen, "doc_id", "left_semi").mapInPandas(_shingle_sets, "doc_id long, shingles array<int>")
     sets = stored(sets.dropDuplicates(["doc_id"]), "shingles")
