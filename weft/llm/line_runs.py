@@ -147,7 +147,8 @@ def without_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
     keyed = _keyed(docs.drop("removed_lines", "doc_key"))
     removed = stored(repeated_lines(keyed, min_words).groupBy("doc_key").agg(F.collect_list("line").alias("gone")), "removed-lines")
     touched, whole = apart(keyed, F.col("doc_key"), removed.select("doc_key"))
-    touched = touched.join(removed, "doc_key", "left").withColumn("text", _without_lines("text", "gone"))
+    # Stored first, so that no task needs two Python processes at once.
+    touched = stored(touched, "touched").join(removed, "doc_key", "left").withColumn("text", _without_lines("text", "gone"))
     touched = touched.withColumn("removed_lines", F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).cast("long"))
     whole = whole.withColumn("removed_lines", F.lit(0).cast("long"))
     columns = [c for c in whole.columns if c != "doc_key"]

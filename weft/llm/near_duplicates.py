@@ -17,10 +17,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weft.llm.tables import apart, connected, small_batches, stored
+from weft.llm.tables import apart, connected, has_bits, key_bit, key_map, small_batches, stored
 from weft.llm.words import chunks, mix, occurrences, shingles
 
 SHINGLE_WORDS = 5
@@ -83,13 +84,19 @@ def _band_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             })
 
 
-def _shingle_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        texts = batch["text"].tolist()
-        for part in chunks(texts):
-            hashes, counts = shingles(texts[part], SHINGLE_WORDS)
-            sets = (occurrences(hashes, counts) >> np.uint64(32)).astype(np.uint32).view(np.int32)
-            yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[part].to_numpy(), "shingles": np.split(sets, np.cumsum(counts)[:-1])})
+def _shingle_sets(chosen: Broadcast):
+    """Shingle sets of the texts whose key may be in the map ``chosen``."""
+
+    def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            batch = batch[has_bits(chosen.value, batch["bit"])]
+            texts = batch["text"].tolist()
+            for part in chunks(texts):
+                hashes, counts = shingles(texts[part], SHINGLE_WORDS)
+                values = (occurrences(hashes, counts) >> np.uint64(32)).astype(np.uint32).view(np.int32)
+                yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[part].to_numpy(), "shingles": np.split(values, np.cumsum(counts)[:-1])})
+
+    return sets
 
 
 def _alike(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -142,8 +149,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     company = members.groupBy("doc_id").agg(F.sum("count").alias("company"))
     members = stored(members.select("bucket", "doc_id").join(company, "doc_id"), "members")
     chosen = members.select("doc_id").distinct()
-    sets = apart(texts, F.col("doc_id"), chosen)[0].join(chosen, "doc_id", "left_semi").mapInPandas(_shingle_sets, "doc_id long, shingles array<int>")
-    sets = stored(sets.dropDuplicates(["doc_id"]), "shingles")
+    keyed = texts.select("doc_id", "text", key_bit(F.col("doc_id")).alias("bit"))
+    sets = keyed.mapInPandas(_shingle_sets(key_map(chosen)), "doc_id long, shingles array<int>")
+    sets = stored(sets.join(chosen, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "shingles")
 
     groups = connected(copies.union(_links(members, sets)))
     groups = stored(

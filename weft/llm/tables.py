@@ -45,23 +45,34 @@ def apart(df: DataFrame, key: Column, keys: DataFrame) -> tuple[DataFrame, DataF
     shuffled.  Keys share the bits of a map of fixed size: the more keys there are,
     the more other rows join in vain, with the same result.
     """
+    known = _in_map(key_map(keys))(key_bit(key))
+    return df.where(known), df.where(~known)
+
+
+def key_bit(key: Column) -> Column:
+    """The place of a key in the map that ``key_map`` makes."""
+    return F.pmod(F.xxhash64(key.cast("long")), F.lit(FILTER_BITS))
 
-    def bit(column: Column) -> Column:
-        return F.pmod(F.xxhash64(column.cast("long")), F.lit(FILTER_BITS))
 
-    bits = keys.select(bit(F.col(keys.columns[0])).alias("bit"))
+def key_map(keys: DataFrame) -> Broadcast:
+    """The bit map of the one column of ``keys``, for all tasks; ``has_bits`` reads it."""
+    bits = keys.select(key_bit(F.col(keys.columns[0])).alias("bit"))
     words = bits.groupBy(F.floor(F.col("bit") / 64).cast("int").alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, int(bit % 64))")).alias("bits")).toPandas()
     table = np.zeros(FILTER_BITS // 64, np.int64)
     table[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
-    known = _in_map(df.sparkSession.sparkContext.broadcast(table))(bit(key))
-    return df.where(known), df.where(~known)
+    return keys.sparkSession.sparkContext.broadcast(table)
+
+
+def has_bits(table: np.ndarray, bits: pd.Series) -> np.ndarray:
+    """Which of the ``bits`` are set in the map."""
+    at = bits.to_numpy(np.int64)
+    return (table[at >> 6] >> (at & 63)) & 1 == 1
 
 
 def _in_map(table: Broadcast):
     @F.pandas_udf(BooleanType())
     def known(bits: pd.Series) -> pd.Series:
-        at = bits.to_numpy(np.int64)
-        return pd.Series((table.value[at >> 6] >> (at & 63)) & 1 == 1)
+        return pd.Series(has_bits(table.value, bits))
 
     return known
 

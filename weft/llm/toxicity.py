@@ -35,7 +35,8 @@ WINDOW = 10
 
 _WORD = re.compile(r"\w+")
 _QUOTES = frozenset("\"'«»“”„‘’‹›")
-_MEMO = 200_000
+#: Distinct words after which a task forgets them and the automaton's states.
+_MEMO = 100_000
 
 
 class FuzzyLexicon:
@@ -113,7 +114,7 @@ class ToxicityModel:
 
     def features(self, texts: list[str | None]) -> np.ndarray:
         """Per text: 1, then the logs of exact hits, misspelled hits, hits near others and quoted hits, each plus one."""
-        if not hasattr(self, "lexicon"):
+        if not hasattr(self, "lexicon") or len(self.memo) > _MEMO:
             self.lexicon, self.memo = FuzzyLexicon(self.stems), {}
         memo, look_up = self.memo, self.lexicon.look_up
         out = np.zeros((len(texts), 5))
@@ -128,8 +129,6 @@ class ToxicityModel:
                 near = sum(b - a <= WINDOW for a, b in zip(hits, hits[1:]))
                 quoted = self._quoted(text, set(hits)) if not _QUOTES.isdisjoint(text) else 0
                 out[row, 1:] = [sum(kinds[i] == 2 for i in hits), sum(kinds[i] == 1 for i in hits), near, quoted]
-            if len(memo) > _MEMO:
-                memo.clear()
         out[:, 1:] = np.log1p(out[:, 1:])
         out[:, 0] = 1
         return out
