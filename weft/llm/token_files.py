@@ -13,13 +13,13 @@ Spark writes, commits and reads the files on any storage it knows.
 from __future__ import annotations
 
 import os
-import re
 import struct
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -31,9 +31,15 @@ BLOCK = 128
 PERCENTILES = (75, 90, 95, 100)
 END_ID = 2
 
-_BLANK = re.compile(r"(?<=\S) (?=\S)")
+#: Characters that vocabularies take for white space, all below the table's last entry.
+_SPACE = np.zeros(0x3002, bool)
+_SPACE[[*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]] = True
+#: Characters of the texts in one segment; a longer text has its own.
+SEGMENT_CHARS = 1_000_000
 #: Distinct words whose ids a task remembers at a time.
 _MEMO = 300_000
+#: New words that the tokenizer gets as one text.
+_TOGETHER = 1_000
 
 _FILES = "part int, segment int, doc_ids array<long>, lengths array<long>, n_ids long, payload binary"
 
@@ -95,27 +101,65 @@ def unpack_ids(payload: bytes, start: int = 0, end: int | None = None) -> np.nda
 class TextEncoder:
     """Encodes texts with a byte-level vocabulary, each distinct word once.
 
-    Such vocabularies never join a single blank between two characters with what
-    stands before it, so a text's ids are those of its words, each read with its
-    blank.
+    Such vocabularies never join white space with what stands before it, so a
+    text's ids are those of its words, each read with the white space before it.
     """
 
     def __init__(self, tokenizer_path: str):
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
-        self.memo: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text with the end id behind them."""
-        words = [_BLANK.split(t) for t in texts]
-        for w in words:
-            w[1:] = [" " + x for x in w[1:]]
-        new = list({x for w in words for x in w}.difference(self.memo))
-        for word, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.memo[word] = np.array(encoding.ids, "<u4").tobytes()
-        end = np.array([END_ID], "<u4").tobytes()
-        out = [np.frombuffer(b"".join([*map(self.memo.__getitem__, w), end]), "<u4") for w in words]
+        self.memo: dict[bytes, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.n_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.n_bytes[list(vocabulary.values())] = [*map(len, vocabulary)]
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, each with the end id behind it, and how many each text has."""
+        codes = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4")
+        sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+        ends = np.cumsum(sizes)
+        space = _SPACE[np.minimum(codes, len(_SPACE) - 1)]
+        begins = space.copy()
+        begins[1:] &= ~space[:-1]
+        begins[(ends - sizes)[sizes > 0]] = True
+        begins = np.flatnonzero(begins)
+        offsets = pa.py_buffer(np.append(begins, len(codes)) * codes.itemsize)
+        words = pa.Array.from_buffers(pa.large_binary(), len(begins), [None, offsets, pa.py_buffer(codes)]).dictionary_encode()
+
+        ids_of = [*self._word_ids(words.dictionary.to_pylist()), np.array([END_ID], "<u4").tobytes()]
+        n_ids = np.fromiter(map(len, ids_of), np.int64, len(ids_of)) // 4
+        first = np.cumsum(n_ids) - n_ids
+        text_ends = np.searchsorted(begins, ends)
+        sequence = np.insert(words.indices.to_numpy().astype(np.int64), text_ends, len(ids_of) - 1)
+        n = n_ids[sequence]
+        until = np.cumsum(n)
+        ids = np.frombuffer(b"".join(ids_of), "<u4")[np.arange(until[-1]) + np.repeat(first[sequence] - until + n, n)]
+        return ids, np.diff(until[text_ends + np.arange(len(texts))], prepend=0)
+
+    def _word_ids(self, words: list[bytes]) -> list[bytes]:
+        """The ids of each word, both as four bytes a character or id."""
         if len(self.memo) > _MEMO:
             self.memo.clear()
+        new = [w for w in words if w not in self.memo]
+        texts = [w.decode("utf-32-le") for w in new]
+        for start in range(0, len(new), _TOGETHER):
+            self.memo.update(zip(new[start : start + _TOGETHER], self._encode_joined(texts[start : start + _TOGETHER])))
+        return [self.memo[w] for w in words]
+
+    def _encode_joined(self, words: list[str]) -> list[bytes]:
+        """Encode words as one text and cut its ids where the words end.
+
+        White space sets a word apart from the one before it.  Words that don't begin
+        with any, or end in some, are encoded by themselves.
+        """
+        joined = [i for i, w in enumerate(words) if w[0].isspace() and not w[-1].isspace()]
+        out = [b""] * len(words)
+        ids = np.array(self.tokenizer.encode("".join(words[i] for i in joined), add_special_tokens=False).ids, "<u4")
+        ends = np.cumsum([len(words[i].encode()) for i in joined], dtype=np.int64)
+        cuts = np.searchsorted(np.cumsum(self.n_bytes[ids]), ends) + 1
+        for i, start, end in zip(joined, [0, *cuts.tolist()], cuts.tolist()):
+            out[i] = ids[start:end].tobytes()
+        for i in set(range(len(words))).difference(joined):
+            out[i] = np.array(self.tokenizer.encode(words[i], add_special_tokens=False).ids, "<u4").tobytes()
         return out
 
 
@@ -124,15 +168,15 @@ def _segments(tokenizer_path: str):
         encoder, segment = TextEncoder(tokenizer_path), 0
         for batch in batches:
             texts = [t or "" for t in batch["text"]]
-            for part in chunks(texts):
-                ids = encoder.encode(texts[part])
+            for part in chunks(texts, SEGMENT_CHARS):
+                ids, lengths = encoder.encode(texts[part])
                 yield pd.DataFrame({
                     "part": [int(batch["part"].iloc[0])],
                     "segment": [segment],
                     "doc_ids": [[None if pd.isna(d) else int(d) for d in batch["doc_id"].iloc[part]]],
-                    "lengths": [list(map(len, ids))],
-                    "n_ids": [sum(map(len, ids))],
-                    "payload": [pack_ids(np.concatenate(ids))],
+                    "lengths": [lengths],
+                    "n_ids": [len(ids)],
+                    "payload": [pack_ids(ids)],
                 })
                 segment += 1
 
