@@ -85,3 +85,10 @@ def test_typed_read_with_other_separator_and_quotes(spark, scratch):
     write(scratch, "p.txt", "name|x\n'a|b'|1.5\nc|\n")
     got = [tuple(r) for r in dl.read_csv(spark, scratch, schema, header=True, sep="|", quote="'").collect()]
     assert got == [("a|b", 1.5), ("c", None)]
+
+
+def test_numbers_with_a_type_suffix_are_not_numbers(spark, scratch):
+    # Made-up malformed fields.
+    spark.createDataFrame([("12.5f",), ("3d",), ("12.5",), ("1e3",)], "value string").write.text(f"{scratch}/suffixes")
+    rows = dl.read_delimited(spark, f"{scratch}/suffixes", StructType([StructField("x", DoubleType())])).collect()
+    assert sorted(r.x for r in rows if r.x is not None) == [12.5, 1000.0]

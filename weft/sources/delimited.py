@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType, StructType, TimestampNTZType, TimestampType
+from pyspark.sql.types import DateType, DoubleType, FloatType, StringType, StructType, TimestampNTZType, TimestampType
 
 from weft.sources.text import file_name_to_key
 
@@ -100,7 +100,11 @@ def _parse(raw: Column, dtype, timestamp_format: str, strict: bool) -> Column:
         return F.try_to_timestamp(raw, F.lit(timestamp_format)).cast("timestamp_ntz")
     if isinstance(dtype, TimestampType):
         return F.to_timestamp(raw, timestamp_format) if strict else F.try_to_timestamp(raw, F.lit(timestamp_format))
-    return raw.cast(dtype) if strict else raw.try_cast(dtype)
+    parsed = raw.cast(dtype) if strict else raw.try_cast(dtype)
+    if isinstance(dtype, (DoubleType, FloatType)):
+        # A cast also takes Java's type suffixes, as in "12.5f".
+        return F.when(~raw.rlike(r"[0-9.][dDfF]\s*$"), parsed)
+    return parsed
 
 
 def _fields(
