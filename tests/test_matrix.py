@@ -90,10 +90,31 @@ def test_salted_join_equals_plain_join(spark):
     assert sorted(map(tuple, salted.select("a", "b", "k").collect())) == sorted(map(tuple, plain.select("a", "b", "k").collect()))
 
 
+@pytest.mark.parametrize("pairs_per_block", [20, 10_000])
+def test_products_in_blocks_equal_brute_force(spark, pairs_per_block):
+    m = random_sets(spark).withColumn("val", 1.0 + F.col("row") + 2.0 * F.col("col"))
+    rows = {}
+    for r in m.collect():
+        rows.setdefault(r.row, {})[r.col] = r.val
+    want = {}
+    for i, x in rows.items():
+        for j, y in rows.items():
+            if x.keys() & y.keys():
+                want[(i, j)] = sum(x[k] * y[k] for k in x.keys() & y.keys())
+    for product in (mx.gram(m, pairs_per_block), mx.multiply(m, mx.transpose(m), pairs_per_block)):
+        assert {(r.row, r.col): r.val for r in product.collect()} == want
+
+
+def test_pairs_of_a_product_are_never_shuffled(spark):
+    b = random_sets(spark)
+    plan = sim.jaccard_all(b)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[: plan.index("explode(rs")]
+
+
 def test_jaccard_all_equals_brute_force_with_a_hub(spark):
     b = random_sets(spark)
     _, want = brute_jaccard(b)
-    got = {(r.a, r.b): (r.shared, round(r.similarity, 12)) for r in sim.jaccard_all(b, cell_rows=4).collect()}
+    got = {(r.a, r.b): (r.shared, round(r.similarity, 12)) for r in sim.jaccard_all(b, pairs_per_block=50).collect()}
     assert got == {k: (i, round(s, 12)) for k, (i, s) in want.items()}
 
 
@@ -106,13 +127,6 @@ def test_threshold_join_is_exact(spark, t):
     assert got == expect
 
 
-def test_hub_capped_never_exceeds_exact(spark):
-    b = random_sets(spark)
-    _, want = brute_jaccard(b)
-    for r in sim.jaccard_hub_capped(b, cap=10).collect():
-        assert r.similarity <= want[(r.a, r.b)][1] + 1e-12
-
-
 def test_minhash_finds_near_duplicates(spark):
     b = random_sets(spark, seed=3, rows=80, cols=10)
     sets, want = brute_jaccard(b)

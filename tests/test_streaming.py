@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from weft_testing import data_dir
 from weft.operators import records, text
-from weft.plans import stream_jobs
+from weft.plans import series_jobs, stream_jobs
 from weft.plans.series_jobs import QUOTE_COLUMNS, QUOTE_TIE_BREAK
+from weft.plans.tweet_jobs import first_arrivals
 from weft.session import read_table
 
 
@@ -38,3 +39,30 @@ def test_quote_upsert_stream_resumes(spark, scratch):
     got = stream_jobs.streaming_quote_upsert(spark, src + "/*", table, ckpt)
     want = records.latest_per_key(quotes, ["symbol", "ymd"], "ingested_at", QUOTE_TIE_BREAK)
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_stop_while_writing_leaves_the_table_whole(spark, scratch):
+    tweets = read_table(spark, data_dir("odd"), "tweets")
+    src, table, ckpt = (os.path.join(scratch, name) for name in ("src", "table", "ckpt"))
+    tweets.where("tweet_id % 2 = 0").write.parquet(src + "/a")
+    before = stream_jobs.streaming_tweet_ingest(spark, src + "/*", table, ckpt).count()
+    # What a stopped write leaves behind: part files of a batch that was never finished.
+    tweets.limit(5).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(table + "/batch-stopped")
+    tweets.where("tweet_id % 2 = 1").write.parquet(src + "/b")
+    tweets.where("tweet_id % 2 = 0").write.parquet(src + "/c")
+    got = stream_jobs.streaming_tweet_ingest(spark, src + "/*", table, ckpt)
+    assert before < got.count()
+    want = first_arrivals(tweets)
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.select(got.columns).collect()), key=repr)
+
+
+def test_quote_days_delivered_later_are_merged_once(spark, scratch):
+    quotes = read_table(spark, data_dir("odd"), "stock_quotes")
+    early = F.col("ingested_at") < F.lit("2010-06-15 12:00:00").cast("timestamp_ntz")
+    table = os.path.join(scratch, "table")
+    quotes.where(early).write.parquet(scratch + "/first/stock_quotes.parquet")
+    series_jobs.upsert_quotes(spark, scratch + "/first", table)
+    for _ in range(2):
+        got = series_jobs.upsert_quotes(spark, data_dir("odd"), table)
+        want = records.latest_per_key(quotes.select(*QUOTE_COLUMNS), ["symbol", "ymd"], "ingested_at", QUOTE_TIE_BREAK)
+        assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)

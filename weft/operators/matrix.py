@@ -5,13 +5,14 @@ and zero sums, so every stored cell is non-zero and each coordinate appears
 once.  Index columns may be of any orderable type (numbers or strings).
 
 The product is the one operator whose intermediate size can explode: every pair
-of cells sharing an inner index meets.  ``multiply`` therefore splits each hot
-inner index into a grid of salt buckets, so no task holds more than about
-``cell_rows`` squared pairs of one index, and relies on map-side partial sums.
+of cells sharing an inner index meets.  ``multiply`` therefore deals the result
+into square blocks and sends every cell to the blocks that need it.  A block
+forms and sums its pairs in one task, so only cells are shuffled, never pairs.
 """
 
 from __future__ import annotations
 
+import math
 from typing import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -22,13 +23,12 @@ from weft.session import checkpointed
 
 # Target rows per side of one salt bucket of a hot inner index.
 CELL_ROWS = 2_000
-# Hot inner indices may be replicated to every task only up to this many.
-MAX_HOT_KEYS = 200_000
 # Pair tables are much larger than their inputs and rarely shrink under
 # map-side combining; they are grouped in partitions of about this many rows
 # (small per-task hash maps), the count taken from the exact join size.
 PAIR_ROWS_PER_PARTITION = 250_000
-MAX_PAIR_PARTITIONS = 200_000
+# Pairs of cells that one block of a matrix product forms on average.
+PAIRS_PER_BLOCK = 250_000
 
 ROW, COL, VAL = "row", "col", "val"
 
@@ -135,15 +135,14 @@ def vector_to_matrix(v: DataFrame, index, key: str = COL, val: str = VAL) -> Dat
     return v.select(F.lit(index).alias(ROW), F.col(key).alias(COL), F.col(val).alias(VAL))
 
 
-def salted_join(
+def salted_pairs(
     left: DataFrame,
     right: DataFrame,
     key: str,
     left_id: str,
     right_id: str,
     cell_rows: int = CELL_ROWS,
-    max_hot_keys: int = MAX_HOT_KEYS,
-) -> tuple[DataFrame, int]:
+) -> DataFrame:
     """Equi-join ``left`` and ``right`` on ``key`` with hot keys spread over a grid.
 
     A key with ``n`` left rows and ``m`` right rows is split into
@@ -153,33 +152,23 @@ def salted_join(
     most about ``cell_rows`` squared pairs, spread over many tasks, instead of
     ``n * m`` pairs in one task.  The result is exactly the plain join.
 
-    Only keys above ``cell_rows`` on some side are salted; their list is
-    replicated to every task when it has at most ``max_hot_keys`` entries, and
-    otherwise the join falls back to plain partitioning, where adaptive
-    execution still splits skewed partitions.  One small aggregate over the
-    per-key counts yields both that check and the exact number of joined rows,
-    which is returned alongside the join and also sets how many partitions the
-    join itself runs in.
+    The table of keys above ``cell_rows`` on some side is joined to both inputs;
+    Spark broadcasts it only where its real size allows.  The exact number of
+    joined rows sets how many partitions the join runs in.
     """
     n_left = left.groupBy(key).agg(F.count(F.lit(1)).alias("_nl"))
     n_right = right.groupBy(key).agg(F.count(F.lit(1)).alias("_nr"))
     per_key = n_left.join(n_right, key)
-    is_hot = (F.col("_nl") > cell_rows) | (F.col("_nr") > cell_rows)
-    stats = per_key.agg(F.sum(F.col("_nl") * F.col("_nr")).alias("rows"), F.count_if(is_hot).alias("hot")).first()
-    rows = int(stats["rows"] or 0)
+    rows = int(per_key.agg(F.sum(F.col("_nl") * F.col("_nr"))).first()[0] or 0)
     # The join's output, not its input, sets the work: partition both sides by
     # the join keys into as many partitions as the output needs.  (Left to
     # itself, adaptive execution sizes partitions by input bytes and may run a
     # join that multiplies a small input into millions of pairs in one task.)
-    parts = pair_partitions(rows)
-    if int(stats["hot"]) == 0 or int(stats["hot"]) > max_hot_keys:
-        return left.repartition(parts, key).join(right.repartition(parts, key), key), rows
-    hot = F.broadcast(
-        per_key.where(is_hot).select(
-            key,
-            F.ceil(F.col("_nl") / cell_rows).cast("int").alias("_sl"),
-            F.ceil(F.col("_nr") / cell_rows).cast("int").alias("_sr"),
-        )
+    parts = max(1, -(-rows // PAIR_ROWS_PER_PARTITION))
+    hot = per_key.where((F.col("_nl") > cell_rows) | (F.col("_nr") > cell_rows)).select(
+        key,
+        F.ceil(F.col("_nl") / cell_rows).cast("int").alias("_sl"),
+        F.ceil(F.col("_nr") / cell_rows).cast("int").alias("_sr"),
     )
     lft = left.join(hot, key, "left").select(
         "*",
@@ -193,70 +182,98 @@ def salted_join(
     rgt = rgt.withColumn("_bl", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_sl"), F.lit(1)) - 1))).drop("_sl", "_sr")
     keys = [key, "_bl", "_br"]
     joined = lft.repartition(parts, *keys).join(rgt.repartition(parts, *keys), keys)
-    return joined.drop("_bl", "_br"), rows
-
-
-def salted_pairs(
-    left: DataFrame,
-    right: DataFrame,
-    key: str,
-    left_id: str,
-    right_id: str,
-    cell_rows: int = CELL_ROWS,
-    max_hot_keys: int = MAX_HOT_KEYS,
-) -> DataFrame:
-    """``salted_join`` without the row count."""
-    return salted_join(left, right, key, left_id, right_id, cell_rows, max_hot_keys)[0]
+    return joined.drop("_bl", "_br")
 
 
-def pair_partitions(rows: int) -> int:
-    """Partitions for grouping a pair table of ``rows`` rows."""
-    return max(1, min(MAX_PAIR_PARTITIONS, -(-rows // PAIR_ROWS_PER_PARTITION)))
+def block_pairs(left: DataFrame, right: DataFrame, symmetric: bool = False, pairs_per_block: int = PAIRS_PER_BLOCK) -> DataFrame:
+    """``(block, l, r)``: every pair of a left and a right row with the same ``k``, partitioned by ``block``.
 
+    Both inputs have the columns ``id``, ``k`` and whatever else a pair needs;
+    ``l`` and ``r`` are structs of all but ``k``.  Ids are hashed into ``n``
+    groups, and each pair of groups is a block, so all pairs of two ids are in
+    one block and can be aggregated by ``(block, l.id, r.id)`` without a shuffle.
+    A row is copied to ``n`` blocks.  ``n`` follows from the exact number of
+    pairs, so that a block has about ``pairs_per_block`` of them, and a ``k`` that many rows
+    share brings only about the square root of that from either side.
 
-def mirror(df: DataFrame, a: str, b: str, swap: tuple[tuple[str, str], ...] = ()) -> DataFrame:
-    """From rows with ``a <= b`` of a symmetric relation, add the ``(b, a)`` rows in one pass.
-
-    Column pairs in ``swap`` (per-side attributes such as sizes) trade places on
-    the mirrored rows; other columns are copied.
+    With ``symmetric`` both inputs are the same rows, and of the pairs
+    ``(x, y)`` and ``(y, x)`` only one is formed.
     """
-    swapped = {x: y for x, y in swap} | {y: x for x, y in swap}
+    counts = left.groupBy("k").agg(F.count(F.lit(1)).alias("nl")).join(right.groupBy("k").agg(F.count(F.lit(1)).alias("nr")), "k")
+    pairs = int(counts.agg(F.sum(F.col("nl") * F.col("nr"))).first()[0] or 0)
+    n = max(1, math.ceil(math.sqrt(pairs / pairs_per_block)))
+    group = F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
+    last = F.lit(n - 1)
+    lft = F.struct(*[c for c in left.columns if c != "k"])
+    rgt = F.struct(*[c for c in right.columns if c != "k"])
+    # In a symmetric product the left group never comes after the right one.
+    down = left.select("k", group.alias("p"), lft.alias("l"), F.lit(None).cast(right.select(rgt).schema[0].dataType).alias("r"))
+    down = down.withColumn("q", F.explode(F.sequence(F.col("p") if symmetric else F.lit(0), last)))
+    across = right.select("k", group.alias("q"), F.lit(None).cast(left.select(lft).schema[0].dataType).alias("l"), rgt.alias("r"))
+    across = across.withColumn("p", F.explode(F.sequence(F.lit(0), F.col("q") if symmetric else last)))
+    block = F.col("p") * n + F.col("q")
+    if symmetric:
+        block = F.expr("q * (q + 1) div 2 + p")
+    dealt = down.unionByName(across).select(block.cast("int").alias("block"), "k", "l", "r", (F.col("p") == F.col("q")).alias("same"))
+    dealt = dealt.repartitionById(n * (n + 1) // 2 if symmetric else n * n, F.col("block"))
+    met = dealt.groupBy("block", "k").agg(F.collect_list("l").alias("ls"), F.collect_list("r").alias("rs"), F.first("same").alias("same"))
+    met = met.select("block", "same", "rs", F.explode("ls").alias("l")).select("block", "same", "l", F.explode("rs").alias("r"))
+    if symmetric:
+        met = met.where(~F.col("same") | (F.col("l.id") <= F.col("r.id")))
+    return met.select("block", "l", "r")
+
+
+def mirror(df: DataFrame, a: str, b: str) -> DataFrame:
+    """From one half of a symmetric relation, add the ``(b, a)`` rows in one pass; other columns are copied."""
     cols = [c for c in df.columns if c not in (a, b)]
-    fwd = F.struct(F.col(a).alias(a), F.col(b).alias(b), *[F.col(c).alias(c) for c in cols])
-    rev = F.struct(F.col(b).alias(a), F.col(a).alias(b), *[F.col(swapped.get(c, c)).alias(c) for c in cols])
+    fwd = F.struct(F.col(a).alias(a), F.col(b).alias(b), *cols)
+    rev = F.struct(F.col(b).alias(a), F.col(a).alias(b), *cols)
     both = F.when(F.col(a) == F.col(b), F.array(fwd)).otherwise(F.array(fwd, rev))
     return df.select(F.inline(both))
 
 
-def multiply(a: DataFrame, b: DataFrame, cell_rows: int = CELL_ROWS) -> DataFrame:
+def _left(m: DataFrame) -> DataFrame:
+    return m.select(F.col(ROW).alias("id"), F.col(COL).alias("k"), F.col(VAL).alias("v"))
+
+
+def _right(m: DataFrame) -> DataFrame:
+    return _left(transpose(m))
+
+
+def _products(x: DataFrame, y: DataFrame, symmetric: bool, pairs_per_block: int) -> DataFrame:
+    pairs = block_pairs(x, y, symmetric, pairs_per_block)
+    total = F.sum(F.col("l.v") * F.col("r.v")).alias(VAL)
+    return pairs.groupBy("block", F.col("l.id").alias(ROW), F.col("r.id").alias(COL)).agg(total).where(F.col(VAL) != 0).drop("block")
+
+
+def multiply(a: DataFrame, b: DataFrame, pairs_per_block: int = PAIRS_PER_BLOCK) -> DataFrame:
     """Matrix product ``a @ b``: sum over k of a(i, k) * b(k, j); zero sums are not stored.
 
-    Both inputs are checkpointed first: the sizing job and both sides of the
-    join read them, and a lost executor never recomputes their lineage.
+    Both inputs are checkpointed first: the sizing job and the product read
+    them, and a lost executor never recomputes their lineage.
     """
-    a, b = checkpointed(a), checkpointed(b)
-    x = a.select(F.col(ROW).alias("_i"), F.col(COL).alias("_k"), F.col(VAL).alias("_a"))
-    y = b.select(F.col(ROW).alias("_k"), F.col(COL).alias("_j"), F.col(VAL).alias("_b"))
-    pairs, rows = salted_join(x, y, "_k", "_i", "_j", cell_rows)
-    pairs = pairs.repartition(pair_partitions(rows), "_i", "_j")
-    prod = pairs.groupBy(F.col("_i").alias(ROW), F.col("_j").alias(COL)).agg(F.sum(F.col("_a") * F.col("_b")).alias(VAL))
-    return prod.where(F.col(VAL) != 0)
+    return _products(_left(checkpointed(a)), _right(checkpointed(b)), False, pairs_per_block)
+
+
+def power(m: DataFrame, k: int, pairs_per_block: int = PAIRS_PER_BLOCK) -> DataFrame:
+    """The product of ``k`` copies of a square matrix; each power but the last is checkpointed once."""
+    if k < 1:
+        raise ValueError("k must be at least 1")
+    m = checkpointed(m)
+    product = m
+    for step in range(2, k + 1):
+        product = _products(_left(product), _right(m), False, pairs_per_block)
+        product = checkpointed(product) if step < k else product
+    return product
 
 
-def gram(m: DataFrame, cell_rows: int = CELL_ROWS) -> DataFrame:
+def gram(m: DataFrame, pairs_per_block: int = PAIRS_PER_BLOCK) -> DataFrame:
     """``m @ m.T``, the symmetric product of a matrix with its transpose.
 
-    Only pairs of rows with ``i <= j`` are formed and summed; the other half is
-    mirrored afterwards, which halves the shuffle and the aggregation.  The
-    input is checkpointed once, since the sizing job and both join sides read it.
+    Only one half is formed and summed; the other is mirrored afterwards.
     """
-    m = checkpointed(m)
-    x = m.select(F.col(ROW).alias("_i"), F.col(COL).alias("_k"), F.col(VAL).alias("_a"))
-    y = m.select(F.col(ROW).alias("_j"), F.col(COL).alias("_k"), F.col(VAL).alias("_b"))
-    pairs, rows = salted_join(x, y, "_k", "_i", "_j", cell_rows)
-    pairs = pairs.where(F.col("_i") <= F.col("_j")).repartition(pair_partitions(rows // 2), "_i", "_j")
-    half = pairs.groupBy(F.col("_i").alias(ROW), F.col("_j").alias(COL)).agg(F.sum(F.col("_a") * F.col("_b")).alias(VAL))
-    return mirror(half.where(F.col(VAL) != 0), ROW, COL)
+    x = _left(checkpointed(m))
+    return mirror(_products(x, x, True, pairs_per_block), ROW, COL)
 
 
 class SparseMatrix:

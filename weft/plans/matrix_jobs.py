@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from weft.operators import matrix as mx
 from weft.operators import tfidf
 from weft.plans.common import output_dir, publish_tsv
-from weft.session import checkpointed, read_table
+from weft.session import read_table
 from weft.sources.delimited import read_delimited, write_delimited
 
 # Reference SQL for the matrices the jobs start from.
@@ -257,16 +257,9 @@ FOLLOW_PATH_COUNTS_SQL = _paths_sql(3)
 def follow_path_counts(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
     """Number of directed follow paths of exactly ``k`` steps between users.
 
-    Repeated products ``B^k`` with integer counts; each intermediate power is
-    checkpointed to the shared folder so a lost executor never recomputes the
-    earlier products.
+    The power ``B^k`` of the binary follow matrix, with integer counts.
     """
-    if k < 1:
-        raise ValueError("k must be at least 1")
-    b = mx.binarize(follow_matrix(spark, base_dir), "bigint")
-    w = b
-    for _ in range(k - 1):
-        w = checkpointed(mx.multiply(w, b))
+    w = mx.power(mx.binarize(follow_matrix(spark, base_dir), "bigint"), k)
     return w.select(F.col("row").alias("user_a"), F.col("col").alias("user_b"), F.col("val").cast("bigint").alias("paths"))
 
 

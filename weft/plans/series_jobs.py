@@ -15,7 +15,7 @@ from weft.operators import records
 from weft.operators.relational import group_averages, group_stats, top_k_per_group
 from weft.plans.common import output_dir, publish_tsv
 from weft.session import read_table
-from weft.sources import fs, versioned
+from weft.sources import appended
 
 QUOTE_COLUMNS = [
     "exchange", "symbol", "ymd", "price_open", "price_high", "price_low",
@@ -220,59 +220,21 @@ SELECT {", ".join(QUOTE_COLUMNS)} FROM (
 """
 
 
-QUOTE_PARTITION = "ymd_year"
+def upsert_quotes(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Merge the daily quote deliveries into a table keyed by (symbol, ymd): the latest delivery wins.
 
-
-def with_quote_partition(df: DataFrame) -> DataFrame:
-    """Add the partition column of quote tables: the first day of the year of ``ymd``."""
-    return df.withColumn(QUOTE_PARTITION, F.trunc("ymd", "year"))
-
-
-def merge_quotes(spark: SparkSession, table_dir: str, batch: DataFrame) -> None:
-    """Merge a delivery batch into the quote table at ``table_dir``: the latest delivery per (symbol, ymd) wins.
-
-    The table is partitioned by the year of ``ymd``, which every delivery of a
-    key shares, so a merge reads and rewrites only the years its batch touches
-    (late deliveries reach back months, so a daily batch touches one or two).
-    """
-    rows = with_quote_partition(batch.select(*QUOTE_COLUMNS))
-    schema = rows.schema
-
-    def latest(df: DataFrame) -> DataFrame:
-        return records.latest_per_key(df, ["symbol", "ymd"], "ingested_at", QUOTE_TIE_BREAK)
-
-    versioned.merge_partitions(spark, table_dir, rows, QUOTE_PARTITION, latest, schema)
-
-
-def read_quote_table(spark: SparkSession, table_dir: str, schema) -> DataFrame:
-    """The quote table's rows; empty when no delivery has been merged yet."""
-    if not fs.exists(spark, table_dir):
-        return spark.createDataFrame([], schema).select(*QUOTE_COLUMNS)
-    return spark.read.schema(schema).parquet(table_dir).select(*QUOTE_COLUMNS)
-
-
-def upsert_quotes(spark: SparkSession, base_dir: str, rounds: int = 2, table_dir: str | None = None) -> DataFrame:
-    """Merge the quote deliveries, in ``ingested_at`` order, into a table keyed by (symbol, ymd).
-
-    Deliveries are daily batches by ``ingested_at``; consecutive days are merged
-    together in ``rounds`` contiguous groups.  Because the merge keeps the latest
-    delivery per key with a total tie-break, the final table is the same for any
-    grouping, and merging a batch again changes nothing.
+    Deliveries come in ``ingested_at`` order, so the newest time in the table tells
+    which days it has.  One pass adds all later days, and the newest day once more
+    in case it was not complete; rows that are added twice change nothing.
     """
     quotes = read_table(spark, base_dir, "stock_quotes").select(*QUOTE_COLUMNS)
     table_dir = output_dir(spark, "upsert_quotes", table_dir)
-    day = F.to_date("ingested_at")
-    lo, hi = quotes.agg(F.min(day), F.max(day)).first()
-    schema = with_quote_partition(quotes).schema
-    if lo is None:
-        return spark.createDataFrame([], quotes.schema)
-    span = (hi - lo).days + 1
-    step = -(-span // max(1, rounds))
-    for r in range(max(1, rounds)):
-        start = F.date_add(F.lit(lo), r * step)
-        end = F.date_add(F.lit(lo), (r + 1) * step)
-        merge_quotes(spark, table_dir, quotes.where((day >= start) & (day < end)))
-    return read_quote_table(spark, table_dir, schema)
+    newest = appended.read(spark, table_dir, quotes.schema).agg(F.max("ingested_at")).first()[0]
+    if newest is not None:
+        day = F.lit(f"{newest:%Y-%m-%d}").cast("timestamp_ntz")
+        quotes = quotes.where((F.col("ingested_at") >= day) | F.col("ingested_at").isNull())
+    appended.append(table_dir, quotes)
+    return records.latest_per_key(appended.read(spark, table_dir, quotes.schema), ["symbol", "ymd"], "ingested_at", QUOTE_TIE_BREAK)
 
 
 DIVIDEND_YIELD_BY_YEAR_SQL = """

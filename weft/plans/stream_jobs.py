@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from weft.plans.common import output_dir
-from weft.plans.series_jobs import QUOTE_COLUMNS, merge_quotes, with_quote_partition, read_quote_table
+from weft.plans.series_jobs import QUOTE_COLUMNS, QUOTE_TIE_BREAK
 from weft.plans.tweet_jobs import TWEET_COLUMNS, TWEET_TIE_BREAK
 from weft.streaming import jobs
 
@@ -21,22 +21,17 @@ def _dirs(spark, name, table_dir, checkpoint_dir):
 
 
 def streaming_quote_upsert(spark: SparkSession, source_dir: str, table_dir: str | None = None, checkpoint_dir: str | None = None) -> DataFrame:
-    """Keep a quote table keyed by (symbol, ymd) current: the latest delivery wins.
-
-    Each micro-batch rewrites only the years of ``ymd`` it touches.
-    """
+    """Keep a quote table keyed by (symbol, ymd) current: the latest delivery wins."""
     schema = spark.read.parquet(source_dir).select(*QUOTE_COLUMNS).schema
     t, c = _dirs(spark, "streaming_quote_upsert", table_dir, checkpoint_dir)
-    jobs.partitioned_upsert_stream(spark, source_dir, schema, t, c, merge_quotes)
-    return read_quote_table(spark, t, with_quote_partition(spark.createDataFrame([], schema)).schema)
+    return jobs.latest_stream(spark, source_dir, schema, t, c, ["symbol", "ymd"], "ingested_at", QUOTE_TIE_BREAK)
 
 
 def streaming_tweet_ingest(spark: SparkSession, source_dir: str, table_dir: str | None = None, checkpoint_dir: str | None = None) -> DataFrame:
     """Ingest tweets keeping each tweet once: its earliest-arrived copy."""
     schema = spark.read.parquet(source_dir).select(*TWEET_COLUMNS).schema
     t, c = _dirs(spark, "streaming_tweet_ingest", table_dir, checkpoint_dir)
-    out = jobs.upsert_stream(spark, source_dir, schema, t, c, ["tweet_id"], "ingested_at", TWEET_TIE_BREAK, latest=False)
-    return out.select(*TWEET_COLUMNS)
+    return jobs.earliest_stream(spark, source_dir, schema, t, c, ["tweet_id"], "ingested_at", TWEET_TIE_BREAK)
 
 
 def streaming_language_counts(spark: SparkSession, source_dir: str, table_dir: str | None = None, checkpoint_dir: str | None = None) -> DataFrame:

@@ -3,13 +3,11 @@
 Every job reads a folder of Parquet files as a stream (new files are new
 deliveries), records its progress in a checkpoint folder, and runs with
 ``trigger(availableNow=True)``: it processes everything present and stops, and
-a later run resumes from the checkpoint.  Results land in versioned Parquet
-tables (``weft.sources.versioned``).
-
-Keyed results are maintained with ``foreachBatch`` merges that are idempotent
-and independent of batch boundaries, so a micro-batch replayed after a crash
-leaves the table unchanged and nothing is lost or counted twice.  Counting jobs
-keep exact state in Spark's state store; no row is dropped for lateness.
+a later run resumes from the checkpoint.  Results land in tables that only grow
+(``weft.sources.appended``): a micro-batch adds its own rows and rewrites nothing,
+and one row per key is picked when the table is read.  A micro-batch replayed
+after a stop therefore changes nothing.  Counting jobs keep exact state in Spark's
+state store and add the counts that changed; no row is dropped for lateness.
 """
 
 from __future__ import annotations
@@ -20,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from weft.functions.text import whitespace_tokens
 from weft.operators import records
-from weft.sources import versioned
+from weft.sources import appended
 
 
 def _stream(spark: SparkSession, source_dir: str, schema: StructType, max_files: int) -> DataFrame:
@@ -34,7 +32,7 @@ def _run(query_writer, checkpoint_dir: str) -> None:
         raise q.exception()
 
 
-def upsert_stream(
+def latest_stream(
     spark: SparkSession,
     source_dir: str,
     schema: StructType,
@@ -43,63 +41,63 @@ def upsert_stream(
     keys: list[str],
     time_col: str,
     tie_break: list[str],
-    latest: bool = True,
     max_files: int = 8,
 ) -> DataFrame:
-    """Keep ``table_dir`` holding one row per key from a stream of deliveries.
-
-    ``latest=True`` keeps the latest delivery per key (an upsert); ``False``
-    keeps the earliest (first-arrival de-duplication).  Ties are broken by
-    ``tie_break``.  Returns the current table.
-    """
-    pick = records.latest_per_key if latest else records.earliest_per_key
+    """One row per key from a stream of deliveries: the latest by ``time_col``, then the least ``tie_break``."""
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        target = versioned.read_current(batch.sparkSession, table_dir)
-        rows = batch if target is None else target.unionByName(batch)
-        versioned.write_version(batch.sparkSession, table_dir, pick(rows, keys, time_col, tie_break))
+    def add(batch: DataFrame, batch_id: int) -> None:
+        appended.append(table_dir, records.latest_per_key(batch, keys, time_col, tie_break))
 
-    _run(_stream(spark, source_dir, schema, max_files).writeStream.foreachBatch(merge), checkpoint_dir)
-    return versioned.read_current(spark, table_dir)
+    _run(_stream(spark, source_dir, schema, max_files).writeStream.foreachBatch(add), checkpoint_dir)
+    return records.latest_per_key(appended.read(spark, table_dir, schema), keys, time_col, tie_break)
 
 
-def partitioned_upsert_stream(
+def earliest_stream(
     spark: SparkSession,
     source_dir: str,
     schema: StructType,
     table_dir: str,
     checkpoint_dir: str,
-    merge_batch,
+    keys: list[str],
+    time_col: str,
+    tie_break: list[str],
     max_files: int = 8,
-) -> None:
-    """Apply ``merge_batch(spark, table_dir, batch)`` to every micro-batch.
+) -> DataFrame:
+    """One row per key from a stream of deliveries: the earliest by ``time_col``, then the least ``tie_break``.
 
-    ``merge_batch`` must be idempotent (replaying a batch after a crash changes
-    nothing); it decides how much of the table a batch rewrites.
+    Copies of a row that the table has from an earlier time are not added.
     """
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(batch.sparkSession, table_dir, batch)
+    def add(batch: DataFrame, batch_id: int) -> None:
+        first = records.earliest_per_key(batch, keys, time_col, tie_break).alias("new")
+        known = appended.read(batch.sparkSession, table_dir, schema).select(*keys, time_col).alias("known")
+        same = [F.col(f"new.{c}") == F.col(f"known.{c}") for c in keys]
+        earlier = F.col(f"known.{time_col}") < F.col(f"new.{time_col}")
+        appended.append(table_dir, first.join(known, [*same, earlier], "left_anti"))
+
+    _run(_stream(spark, source_dir, schema, max_files).writeStream.foreachBatch(add), checkpoint_dir)
+    return records.earliest_per_key(appended.read(spark, table_dir, schema), keys, time_col, tie_break)
 
-    _run(_stream(spark, source_dir, schema, max_files).writeStream.foreachBatch(merge), checkpoint_dir)
 
+def _count_stream(counts: DataFrame, table_dir: str, checkpoint_dir: str) -> DataFrame:
+    """Run grouped counts, whose last column is the count; as counts only grow, the highest of a group is the current one."""
 
-def _complete_result(table_dir: str):
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        versioned.write_version(batch.sparkSession, table_dir, batch)
+    def add(changed: DataFrame, batch_id: int) -> None:
+        appended.append(table_dir, changed)
 
-    return publish
+    _run(counts.writeStream.outputMode("update").foreachBatch(add), checkpoint_dir)
+    *keys, count = counts.columns
+    return appended.read(counts.sparkSession, table_dir, counts.schema).groupBy(*keys).agg(F.max(count).alias(count))
 
 
 def word_count_stream(
     spark: SparkSession, source_dir: str, schema: StructType, table_dir: str, checkpoint_dir: str, text: str = "line", max_files: int = 8
 ) -> DataFrame:
-    """Running whitespace word count; each trigger publishes the complete current counts."""
+    """Running whitespace word count."""
     lines = _stream(spark, source_dir, schema, max_files)
     counts = lines.select(F.explode(whitespace_tokens(text)).alias("word")).groupBy("word").count()
     counts = counts.select("word", F.col("count").cast("long").alias("count"))
-    _run(counts.writeStream.outputMode("complete").foreachBatch(_complete_result(table_dir)), checkpoint_dir)
-    return versioned.read_current(spark, table_dir)
+    return _count_stream(counts, table_dir, checkpoint_dir)
 
 
 def hourly_distinct_stream(
@@ -125,5 +123,4 @@ def hourly_distinct_stream(
     hour = F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0)).alias("window_start")
     distinct = rows.select(key, hour, id_col).dropDuplicates([key, "window_start", id_col])
     counts = distinct.groupBy(key, "window_start").agg(F.count(F.lit(1)).cast("long").alias("tweets"))
-    _run(counts.writeStream.outputMode("complete").foreachBatch(_complete_result(table_dir)), checkpoint_dir)
-    return versioned.read_current(spark, table_dir)
+    return _count_stream(counts, table_dir, checkpoint_dir)
