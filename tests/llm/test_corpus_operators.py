@@ -49,6 +49,33 @@ def test_near_duplicates_are_grouped_and_one_stays(spark):
     assert near_duplicates.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_in_a_family_of_one_template(spark, monkeypatch):
+    """Made-up texts of one template, unlike one another but for copies with further changes."""
+    rng, template = random.Random(4), words(4, 300)
+    texts: dict = {}
+    for i in range(200):
+        text = list(template)
+        for at in rng.sample(range(300), 6):
+            text[at] = f"own{i}at{at}"
+        texts[i] = " ".join(text)
+        if i % 4 == 0:
+            for at in rng.sample(range(300), 5):
+                text[at] = f"later{i}at{at}"
+            texts[1000 + i] = " ".join(text)
+    hashes, counts = shingles([*texts.values()], 5)
+    sets = dict(zip(texts, map(set, np.split(occurrences(hashes, counts), np.cumsum(counts)[:-1]))))
+    group = {i: i for i in texts}
+    for a in texts:
+        for b in texts:
+            if a < b and group[a] != group[b] and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+                old, new = max(group[a], group[b]), min(group[a], group[b])
+                group = {i: new if g == old else g for i, g in group.items()}
+    assert len(set(group.values())) > 20
+    for most in (near_duplicates.SHINGLES_PER_TASK, 20_000):
+        monkeypatch.setattr(near_duplicates, "SHINGLES_PER_TASK", most)
+        assert {r.doc_id: r.group_id for r in near_duplicates.near_duplicate_groups(table(spark, texts)).collect()} == group
+
+
 def plain_repeated_lines(texts: dict, min_words: int) -> set:
     """Lines in any run of enough words that occurs earlier, by trying all runs."""
     lines = {i: [(n, x.strip()) for n, x in enumerate((t or "").split("\n")) if x.split()] for i, t in sorted(texts.items())}

@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weft.llm.tables import apart, connected, has_bits, key_bit, key_map, small_batches, stored
@@ -30,6 +30,8 @@ BANDS = 16
 ROWS_PER_BAND = 4
 #: Narrower buckets made of each band and one of so many bands behind it.
 NARROWER = 4
+#: Shingles that a task compares at once.
+SHINGLES_PER_TASK = 1_000_000
 
 
 def dart_signatures(elements: np.ndarray, per_text: np.ndarray, k: int) -> np.ndarray:
@@ -111,7 +113,8 @@ def _links(members: DataFrame, sets: DataFrame) -> DataFrame:
 
     Each bucket compares its members with one leader: the one that shares most
     buckets with others, which in a large group is the text that the rest were made
-    from.  Texts unlike that leader meet in their narrower buckets.
+    from.  Texts unlike that leader meet in their narrower buckets; ``_links_left``
+    finds what no leader links.
     """
     first = F.min(F.struct(-F.col("company"), F.xxhash64("doc_id"), "doc_id"))["doc_id"]
     leaders = stored(members.groupBy("bucket").agg(first.alias("b")), "leaders")
@@ -119,6 +122,69 @@ def _links(members: DataFrame, sets: DataFrame) -> DataFrame:
     return stored(_alike(pairs, sets), "alike")
 
 
+def _compared(rows: pd.DataFrame) -> pd.DataFrame:
+    """Links between texts of different groups: each probing text against all others of its cell.
+
+    Groups that a link connects count as one from then on.  Texts of the cell's
+    home group needn't probe, as all others do.
+    """
+    links = [np.empty((0, 2), np.int64)]
+    for _, cell in rows.groupby(["bucket", "p", "q"], sort=False):
+        ids, group, home = cell["doc_id"].to_numpy(), cell["group"].to_numpy().copy(), cell["home"].iloc[0]
+        sizes = cell["shingles"].map(len).to_numpy()
+        values = np.unique(np.concatenate(cell["shingles"].tolist()), return_inverse=True)[1]
+        starts = np.cumsum(sizes) - sizes
+        held = np.zeros(values.max() + 1, np.int32)
+        for i in np.flatnonzero(cell["probing"]):
+            others = group != group[i]
+            if group[i] == home or not others.any():
+                continue
+            own = values[starts[i] : starts[i] + sizes[i]]
+            held[own] = 1
+            shared = np.add.reduceat(held[values], starts)
+            held[own] = 0
+            alike = np.flatnonzero(others & (shared >= SIMILARITY * (sizes + sizes[i] - shared)))
+            if len(alike):
+                joined, first = np.unique(group[alike], return_index=True)
+                links.append(np.column_stack((np.full(len(first), ids[i]), ids[alike[first]])))
+                group[np.isin(group, [*joined, group[i]])] = home if home in joined else group[i]
+    return pd.DataFrame(np.concatenate(links), columns=["a", "b"])
+
+
+def _links_left(members: DataFrame, links: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between similar documents that share a bucket and that ``links`` leave in different groups.
+
+    In each bucket of several groups, all texts outside its largest group are compared
+    with all texts.  Large buckets are dealt out as cells: part ``p`` of the texts
+    outside with part ``q`` of all.
+    """
+    groups = connected(links).withColumnRenamed("id", "doc_id")
+    placed = members.where("wide").join(groups, "doc_id", "left").join(sets.select("doc_id", F.size("shingles").alias("size")), "doc_id")
+    placed = stored(placed.select("bucket", "doc_id", F.coalesce("group", "doc_id").alias("group"), "size"), "placed")
+    parts = placed.groupBy("bucket", "group").agg(F.count("*").alias("n"), F.sum("size").alias("size"), F.bit_xor(F.xxhash64("doc_id")).alias("mark"))
+    largest = F.max(F.struct("n", "group", "size"))
+    several = parts.groupBy("bucket").agg(
+        largest["group"].alias("home"), F.sum("n").alias("n"), F.bit_xor("mark").alias("mark"), F.count("*").alias("groups"),
+        F.ceil((F.sum("size") - largest["size"]) / SHINGLES_PER_TASK).alias("ps"), F.ceil(F.sum("size") / SHINGLES_PER_TASK).alias("qs"),
+    )
+    several = several.where("groups > 1 and n > 2").dropDuplicates(["n", "mark"]).select("bucket", "home", "ps", "qs")
+    own_p, own_q = (F.pmod(F.xxhash64("doc_id", F.lit(salt)), n) for salt, n in (("p", "ps"), ("q", "qs")))
+
+    def cells(p: Column, q: Column) -> Column:
+        return F.struct(p.alias("p"), q.alias("q"))
+
+    outside = F.col("group") != F.col("home")
+    as_any = F.transform(F.sequence(F.lit(0), F.col("ps") - 1), lambda p: cells(p, own_q))
+    as_probe = F.transform(F.sequence(F.lit(0), F.col("qs") - 1), lambda q: cells(own_p, q))
+    cell = F.explode(F.when(outside, F.array_union(as_any, as_probe)).otherwise(as_any))
+    dealt = placed.join(several, "bucket").select("*", cell.alias("cell"))
+    dealt = stored(dealt.select("bucket", "cell.*", "doc_id", "group", "home", "size", (outside & (F.col("cell.p") == own_p)).alias("probing")), "cells")
+    tasks = (dealt.agg(F.sum("size")).first()[0] or 0) // SHINGLES_PER_TASK + 1
+    task = F.pmod(F.xxhash64("bucket", "p", "q"), F.lit(tasks)).alias("task")
+    compared = dealt.drop("size").join(sets, "doc_id").groupBy(task).applyInPandas(_compared, "a long, b long")
+    return stored(compared.distinct(), "links-left")
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """Assign every document to its group of near duplicates: rows ``(doc_id, group_id, group_size)``.
 
@@ -143,17 +209,19 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     wide = F.transform("bands", lambda band, i: F.transform(
         F.sequence(F.lit(0), F.lit(NARROWER)), lambda step: F.xxhash64(band, F.get("bands", (i + step) % BANDS), step)
     ))
-    members = distinct.select("doc_id", F.explode(F.flatten(wide)).alias("bucket")).distinct()
+    members = distinct.select("doc_id", F.posexplode(F.flatten(wide)).alias("nth", "bucket"))
+    members = members.select("doc_id", "bucket", (F.col("nth") % (NARROWER + 1) == 0).alias("wide")).distinct()
     shared = members.groupBy("bucket").count().where("count > 1")
     members = stored(members.join(shared, "bucket"), "members")
     company = members.groupBy("doc_id").agg(F.sum("count").alias("company"))
-    members = stored(members.select("bucket", "doc_id").join(company, "doc_id"), "members")
+    members = stored(members.select("bucket", "doc_id", "wide").join(company, "doc_id"), "members")
     chosen = members.select("doc_id").distinct()
     keyed = texts.select("doc_id", "text", key_bit(F.col("doc_id")).alias("bit"))
     sets = keyed.mapInPandas(_shingle_sets(key_map(chosen)), "doc_id long, shingles array<int>")
     sets = stored(sets.join(chosen, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "shingles")
 
-    groups = connected(copies.union(_links(members, sets)))
+    links = _links(members, sets)
+    groups = connected(copies.union(links).union(_links_left(members, links, sets)))
     groups = stored(
         signed.select("doc_id").distinct().join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
         .select("doc_id", F.coalesce("group", "doc_id").alias("group_id")),
