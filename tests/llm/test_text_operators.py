@@ -105,6 +105,17 @@ def test_terms_that_reveal_an_address_become_spans(spark):
     assert shown[10] == texts[10]
 
 
+def test_terms_reveal_an_address_of_one_document_and_copies_count_once(spark):
+    # Made-up names and addresses.
+    named = ["Quillon and Marlow wrote from q@site.org today"] * 5 + ["Zorvex wrote from z@site.org today"]
+    texts = [*named, "Marlow wrote today", *(f"somebody wrote report {i} today" for i in range(300))]
+    rows = personal_data.personal_spans(documents(spark, texts)).join(documents(spark, texts), "doc_id")
+    shown = {r.doc_id: r.t for r in rows.select("doc_id", personal_data.generalised(F.col("text"), F.col("spans")).alias("t")).collect()}
+    assert len(shown) == len(texts) and shown[5] == "<term> wrote from <email> today"
+    assert {shown[i] for i in range(5)} == {"<term> <term> Marlow wrote from <email> today"}
+    assert shown[6] == texts[6]
+
+
 def test_conversations_read_back_unchanged(spark):
     mark = "\\### Assistant: </turn>\n</part> \\t :\n ok"
     rows = [

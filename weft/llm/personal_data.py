@@ -29,8 +29,9 @@ KINDS = [*PATTERNS, "term"]
 
 #: Share of an entity's information that a term may reveal.
 MAX_DISCLOSED = 0.9
-#: Documents that must hold a term and an entity together before their statistics count as evidence.
-MIN_TOGETHER = 3
+#: Documents, as of the whole corpus, that join those of an entity when a term's share among them is
+#: estimated: the fewer documents name the entity, the more they draw it to the term's usual share.
+PRIOR_DOCUMENTS = 0.5
 
 _SPAN = "struct<start: int, kind: int, end: int, entity: bigint>"
 _EDGE_OF_WORD = r"(?<=\p{L})(?=\P{L})|(?<=\P{L})(?=\p{L})"
@@ -90,21 +91,35 @@ def _terms(text: Column) -> Column:
     return F.array_distinct(F.transform(F.split(F.lower(text), r"\P{L}+"), lambda w: F.xxhash64(w)))
 
 
-def _disclosing(found: DataFrame, docs: DataFrame) -> DataFrame:
-    """Terms that reveal an entity named in the same document: rows ``(doc_key, term)``."""
-    total = docs.count()
-    mentions = found.select("doc_key", F.explode(F.array_distinct(F.col("spans")["entity"])).alias("entity"))
-    known = mentions.groupBy("entity").agg(F.count("*").alias("n_entity")).where(F.col("n_entity") >= MIN_TOGETHER)
-    mentions = stored(mentions.join(known, "entity"), "mentions")
-    masked = F.regexp_replace("text", "|".join(PATTERNS.values()), " ")
-    terms = stored(found.join(mentions.select("doc_key").distinct(), "doc_key", "left_semi").select("doc_key", F.explode(_terms(masked)).alias("term")), "terms")
-    together = mentions.join(terms, "doc_key").groupBy("entity", "n_entity", "term").agg(F.count("*").alias("n_both"))
-    together = stored(together.where(F.col("n_both") >= MIN_TOGETHER), "together")
-    everywhere = docs.select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
+def _each_text_once(texts: DataFrame) -> DataFrame:
+    """One row of each text; only texts that occur repeatedly are brought together."""
+    repeated = stored(texts.groupBy("text_key").count().where("count > 1").select("text_key"), "repeated")
+    single = texts.join(repeated, "text_key", "left_anti").select("text_key", "text")
+    return single.union(texts.join(repeated, "text_key", "left_semi").select("text_key", "text").dropDuplicates(["text_key"]))
+
+
+def _disclosing(found: DataFrame, texts: DataFrame) -> DataFrame:
+    """Terms that reveal an entity named in the same text: rows ``(text_key, term)``.
+
+    Both tables hold each text once, so copies are no evidence of their own.
+    """
+    everywhere = texts.select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
+    total = texts.count()
+    mentions = found.select("text_key", F.explode(F.array_distinct(F.col("spans")["entity"])).alias("entity"))
+    mentions = stored(mentions.join(mentions.groupBy("entity").agg(F.count("*").alias("n_entity")), "entity"), "mentions")
     information = F.log2(total / F.col("n_entity"))
-    shared = F.log2(total * F.col("n_both") / (F.col("n_entity") * F.col("n_term")))
-    telling = stored(together.join(everywhere, "term").where((information > 0) & (shared > MAX_DISCLOSED * information)).select("entity", "term"), "telling")
-    return mentions.join(telling, "entity").select("doc_key", "term").distinct().join(terms, ["doc_key", "term"], "left_semi")
+    most = F.log2(total / F.col("n_term"))
+    # No term reveals more than its own information, so common ones are left out before pairs are formed.
+    least = mentions.groupBy("text_key").agg(F.min(information).alias("least"))
+    masked = F.regexp_replace("text", "|".join(PATTERNS.values()), " ")
+    terms = found.select("text_key", F.explode(_terms(masked)).alias("term")).join(everywhere, "term").join(least, "text_key")
+    terms = stored(terms.where(most > MAX_DISCLOSED * F.col("least")).select("text_key", "term", "n_term"), "terms")
+    together = mentions.join(terms, "text_key").where((information > 0) & (most > MAX_DISCLOSED * information))
+    together = together.groupBy("entity", "n_entity", "term", "n_term").agg(F.count("*").alias("n_both"))
+    usual = F.col("n_term") / total
+    share = (F.col("n_both") + PRIOR_DOCUMENTS * usual) / (F.col("n_entity") + PRIOR_DOCUMENTS)
+    telling = stored(together.where(F.log2(share / usual) > MAX_DISCLOSED * information).select("entity", "term"), "telling")
+    return mentions.join(telling, "entity").select("text_key", "term").distinct().join(terms, ["text_key", "term"], "left_semi")
 
 
 def personal_spans(docs: DataFrame) -> DataFrame:
@@ -114,20 +129,20 @@ def personal_spans(docs: DataFrame) -> DataFrame:
     terms, each by start, then kind.  A null text counts as empty and has no spans;
     an empty table gives no rows; other columns are ignored.
     """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("doc_key", F.xxhash64("doc_id", "text"))
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("text_key", F.xxhash64("text"))
     spans = F.array_sort(F.concat(*(pattern_spans(F.col("text"), kind) for kind in PATTERNS)))
-    every = stored(texts.select("doc_id", "doc_key", spans.alias("spans"), "text").withColumn("text", F.when(F.size("spans") > 0, F.col("text"))), "spans")
-    found = every.where("text is not null").dropDuplicates(["doc_key"])
-    telling = stored(_disclosing(found, texts), "disclosing")
+    every = stored(texts.select("doc_id", "text_key", spans.alias("spans"), "text").withColumn("text", F.when(F.size("spans") > 0, F.col("text"))), "spans")
+    found = every.where("text is not null").dropDuplicates(["text_key"])
+    telling = stored(_disclosing(found, _each_text_once(texts)), "disclosing")
 
-    pieces = found.join(telling.select("doc_key").distinct(), "doc_key", "left_semi").select("doc_key", "spans", F.posexplode(F.split("text", _EDGE_OF_WORD, -1)).alias("nth", "piece"))
-    end = F.sum(F.length("piece")).over(Window.partitionBy("doc_key").orderBy("nth")).cast("int")
-    words = pieces.select("doc_key", "spans", F.xxhash64(F.lower("piece")).alias("term"), (end - F.length("piece")).alias("start"), end.alias("end"))
+    pieces = found.join(telling.select("text_key").distinct(), "text_key", "left_semi").select("text_key", "spans", F.posexplode(F.split("text", _EDGE_OF_WORD, -1)).alias("nth", "piece"))
+    end = F.sum(F.length("piece")).over(Window.partitionBy("text_key").orderBy("nth")).cast("int")
+    words = pieces.select("text_key", "spans", F.xxhash64(F.lower("piece")).alias("term"), (end - F.length("piece")).alias("start"), end.alias("end"))
     free = ~F.exists("spans", lambda s: (s["start"] < F.col("end")) & (s["end"] > F.col("start")))
     term = F.struct("start", F.lit(KINDS.index("term")).alias("kind"), "end", F.col("term").alias("entity"))
-    more = words.join(telling, ["doc_key", "term"]).where(free).groupBy("doc_key").agg(F.collect_list(term).alias("more"))
+    more = words.join(telling, ["text_key", "term"]).where(free).groupBy("text_key").agg(F.collect_list(term).alias("more"))
     both = F.when(F.col("more").isNull(), F.col("spans")).otherwise(F.array_sort(F.concat("spans", "more")))
-    return every.select("doc_id", "doc_key", "spans").join(stored(more, "term-spans"), "doc_key", "left").select("doc_id", F.col("spans").alias("base"), both.alias("spans"))
+    return every.select("doc_id", "text_key", "spans").join(stored(more, "term-spans"), "text_key", "left").select("doc_id", F.col("spans").alias("base"), both.alias("spans"))
 
 
 def generalised(text: Column, spans: Column) -> Column:
