@@ -165,6 +165,12 @@ def corpus(spark):
     return texts, labels
 
 
+def test_lexicon_holds_every_typical_word(spark):
+    terms = [f"{a}{b}{c}{d}word" for a in "abcde" for b in "abcde" for c in "abcde" for d in "abcde"]
+    counts = [(w[:n], 1, 10 + i) for i, w in enumerate(terms) for n in range(4, 9)]
+    assert toxicity._lexicon(spark.createDataFrame(counts, "stem string, toxic int, n long"), {0: 1000, 1: 1000}) == terms
+
+
 def test_toxicity_of_documents_not_learned_from(spark):
     texts, labels = corpus(spark)
     docs = table(spark, texts | {300: None, 301: "", 302: "a zogrumbel zosnarkey thing", 303: "plain words"})

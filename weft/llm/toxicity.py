@@ -28,8 +28,6 @@ from weft.llm.tables import small_batches, stored
 
 #: Labelled documents of each class that the model is fitted on, at most.
 SAMPLE_PER_CLASS = 5_000
-#: Stems in the lexicon, at most.
-LEXICON_SIZE = 2_000
 SHORTEST_STEM, LONGEST_STEM = 4, 16
 WINDOW = 10
 
@@ -174,11 +172,14 @@ def _lexicon(counts: DataFrame, sizes: dict[int, int]) -> list[str]:
     bad = (F.col("bad") + 0.1) / (sizes[1] + 1)
     good = (F.col("good") + 0.1) / (sizes[0] + 1)
     typical = by_class.where((F.col("bad") >= max(5, sizes[1] // 100)) & (bad > 20 * good)).withColumn("weight", F.col("bad") * F.log(bad / good))
-    rows = typical.orderBy(F.desc("weight"), F.desc(F.length("stem")), "stem").limit(LEXICON_SIZE).collect()
-    chosen: dict[str, int] = {}
+    rows = typical.orderBy(F.desc("weight"), F.desc(F.length("stem")), "stem").collect()
+    chosen: set[str] = set()
+    begins: set[str] = set()
     for r in rows:
-        if not any(r.stem.startswith(s) or s.startswith(r.stem) for s in chosen):
-            chosen[r.stem] = r.bad
+        own = {r.stem[:n] for n in range(SHORTEST_STEM, len(r.stem) + 1)}
+        if r.stem not in begins and chosen.isdisjoint(own):
+            chosen.add(r.stem)
+            begins |= own
     return sorted(chosen)
 
 
