@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 
 import pytest
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
+from weft.plans.common import publish_tsv
 from weft.sources import delimited as dl
 from weft.sources.text import read_lines, write_files_by_key
 
@@ -92,3 +94,12 @@ def test_numbers_with_a_type_suffix_are_not_numbers(spark, scratch):
     spark.createDataFrame([("12.5f",), ("3d",), ("12.5",), ("1e3",)], "value string").write.text(f"{scratch}/suffixes")
     rows = dl.read_delimited(spark, f"{scratch}/suffixes", StructType([StructField("x", DoubleType())])).collect()
     assert sorted(r.x for r in rows if r.x is not None) == [12.5, 1000.0]
+
+
+def test_escaped_text_reads_back_unchanged(spark, scratch):
+    parts = ["\\", "\t", "\n", "\r", "t", "n", "", "é"]
+    texts = ["".join(p) for n in range(5) for p in itertools.product(parts[:6], repeat=n)] + parts + ["I love\tthee", "I love \\N"]
+    df = spark.createDataFrame([(i, t, 0.5) for i, t in enumerate(texts)], "id long, text string, score double")
+    read = publish_tsv(df, "escaped", f"{scratch}/out", escape=True)
+    assert read.columns == df.columns and sorted(read.collect()) == sorted(df.collect())
+    assert all(line.value.count("\t") == 2 for line in spark.read.text(f"{scratch}/out").collect())

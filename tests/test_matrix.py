@@ -177,3 +177,26 @@ def test_pairs_exactly_at_the_threshold_are_found(spark, threshold, shared, size
     cells = [(1, c) for c in range(size)] + [(2, c) for c in range(shared)]
     found = jaccard_at_least(spark.createDataFrame(cells, "row long, col long"), threshold).collect()
     assert [(r.a, r.b, r.shared) for r in found] == [(1, 2, shared)]
+
+
+@pytest.mark.parametrize("hub", [True, False])
+@pytest.mark.parametrize("symmetric", [True, False])
+def test_rows_shuffled_for_a_product(spark, monkeypatch, hub, symmetric):
+    rnd = random.Random(4)
+    rows = {(r, rnd.randint(1, 150)) for r in range(300) for _ in range(2)} | ({(r, 0) for r in range(300)} if hub else set())
+    m = spark.createDataFrame([(r, c, 1.0) for r, c in rows], "row long, col long, val double")
+    shuffled, deal = [], mx._in_blocks
+    monkeypatch.setattr(mx, "_in_blocks", lambda df, *args: shuffled.append(df.count()) or deal(df, *args))
+    got = (mx.gram(m, 50) if symmetric else mx.multiply(m, mx.transpose(m), 50)).collect()
+    per_col = {}
+    for r, c in rows:
+        per_col.setdefault(c, set()).add(r)
+    want = {}
+    for members in per_col.values():
+        for a in members:
+            for b in members:
+                want[a, b] = want.get((a, b), 0) + 1
+    assert {(r.row, r.col): r.val for r in got} == want
+    pairs = sum(len(x) ** 2 for x in per_col.values())
+    copies = 2 * len(rows) * math.ceil(math.sqrt(pairs / 50))
+    assert sum(shuffled) <= 1.1 * min(pairs, copies)

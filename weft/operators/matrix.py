@@ -6,8 +6,9 @@ once.  Index columns may be of any orderable type (numbers or strings).
 
 The product is the one operator whose intermediate size can explode: every pair
 of cells sharing an inner index meets.  ``multiply`` therefore deals the result
-into square blocks and sends every cell to the blocks that need it.  A block
-forms and sums its pairs in one task, so only cells are shuffled, never pairs.
+into square blocks, each summed up in one task.  Cells of a hot inner index are
+sent to the blocks that need them and meet there; only where an index has fewer
+pairs than that would take copies are its pairs shuffled instead.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ CELL_ROWS = 2_000
 PAIR_ROWS_PER_PARTITION = 250_000
 # Pairs of cells that one block of a matrix product forms on average.
 PAIRS_PER_BLOCK = 250_000
+# Copied rows beyond the least possible that a product may shuffle for each pair it forms.
+COPIES_PER_PAIR = 0.1
 
 ROW, COL, VAL = "row", "col", "val"
 
@@ -192,30 +195,55 @@ def block_pairs(left: DataFrame, right: DataFrame, symmetric: bool = False, pair
     ``l`` and ``r`` are structs of all but ``k``.  Ids are hashed into ``n``
     groups, and each pair of groups is a block, so all pairs of two ids are in
     one block and can be aggregated by ``(block, l.id, r.id)`` without a shuffle.
-    A row is copied to ``n`` blocks.  ``n`` follows from the exact number of
-    pairs, so that a block has about ``pairs_per_block`` of them, and a ``k`` that many rows
-    share brings only about the square root of that from either side.
+    ``n`` follows from the exact number of pairs, so that a block has about
+    ``pairs_per_block`` of them.
+
+    Rows are copied to ``n`` blocks each, where they meet, so a ``k`` that many
+    rows share is split among all blocks, and its pairs are never shuffled.  A
+    ``k`` that few rows share has fewer pairs than such copies.  Where that would
+    add much to the work, its pairs are formed first and then sent to their blocks.
 
     With ``symmetric`` both inputs are the same rows, and of the pairs
     ``(x, y)`` and ``(y, x)`` only one is formed.
     """
     counts = left.groupBy("k").agg(F.count(F.lit(1)).alias("nl")).join(right.groupBy("k").agg(F.count(F.lit(1)).alias("nr")), "k")
-    pairs = int(counts.agg(F.sum(F.col("nl") * F.col("nr"))).first()[0] or 0)
+    counts = checkpointed(counts.select("k", (F.col("nl") * F.col("nr")).alias("pairs"), (F.col("nl") + F.col("nr")).alias("rows")))
+    pairs = int(counts.agg(F.sum("pairs")).first()[0] or 0)
     n = max(1, math.ceil(math.sqrt(pairs / pairs_per_block)))
-    group = F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
+    spare = counts.withColumn("spare", F.col("rows") * n - F.col("pairs"))
+    if n == 1 or (spare.where("spare > 0").agg(F.sum("spare")).first()[0] or 0) <= pairs * COPIES_PER_PAIR:
+        return _meet_in_blocks(left, right, symmetric, n, DataFrame.repartitionById)
+    many, few = spare.where("spare <= 0").select("k"), spare.where("spare > 0").select("k")
+    # Both parts are partitioned alike, so their union is too.
+    met = _meet_in_blocks(left.join(many, "k"), right.join(many, "k"), symmetric, n, DataFrame.repartition)
+    return met.unionByName(_send_pairs(left.join(few, "k"), right, symmetric, n))
+
+
+def _group(id: str, n: int) -> Column:
+    return F.pmod(F.xxhash64(id), F.lit(n)).cast("int")
+
+
+def _in_blocks(df: DataFrame, symmetric: bool, n: int, partition: Callable) -> DataFrame:
+    """Replace the groups ``p`` and ``q`` by their ``block``, and partition by it."""
+    block = F.expr("q * (q + 1) div 2 + p") if symmetric else F.col("p") * n + F.col("q")
+    dealt = df.select(block.cast("int").alias("block"), *[c for c in df.columns if c not in ("p", "q")])
+    return partition(dealt, n * (n + 1) // 2 if symmetric else n * n, F.col("block"))
+
+
+def _structs(left: DataFrame, right: DataFrame) -> tuple[Column, Column]:
+    return F.struct(*[c for c in left.columns if c != "k"]), F.struct(*[c for c in right.columns if c != "k"])
+
+
+def _meet_in_blocks(left: DataFrame, right: DataFrame, symmetric: bool, n: int, partition: Callable) -> DataFrame:
+    """Copy each row to all blocks of its group, and form the pairs there."""
     last = F.lit(n - 1)
-    lft = F.struct(*[c for c in left.columns if c != "k"])
-    rgt = F.struct(*[c for c in right.columns if c != "k"])
+    lft, rgt = _structs(left, right)
     # In a symmetric product the left group never comes after the right one.
-    down = left.select("k", group.alias("p"), lft.alias("l"), F.lit(None).cast(right.select(rgt).schema[0].dataType).alias("r"))
+    down = left.select("k", _group("id", n).alias("p"), lft.alias("l"), F.lit(None).cast(right.select(rgt).schema[0].dataType).alias("r"))
     down = down.withColumn("q", F.explode(F.sequence(F.col("p") if symmetric else F.lit(0), last)))
-    across = right.select("k", group.alias("q"), F.lit(None).cast(left.select(lft).schema[0].dataType).alias("l"), rgt.alias("r"))
+    across = right.select("k", _group("id", n).alias("q"), F.lit(None).cast(left.select(lft).schema[0].dataType).alias("l"), rgt.alias("r"))
     across = across.withColumn("p", F.explode(F.sequence(F.lit(0), F.col("q") if symmetric else last)))
-    block = F.col("p") * n + F.col("q")
-    if symmetric:
-        block = F.expr("q * (q + 1) div 2 + p")
-    dealt = down.unionByName(across).select(block.cast("int").alias("block"), "k", "l", "r", (F.col("p") == F.col("q")).alias("same"))
-    dealt = dealt.repartitionById(n * (n + 1) // 2 if symmetric else n * n, F.col("block"))
+    dealt = _in_blocks(down.unionByName(across).withColumn("same", F.col("p") == F.col("q")), symmetric, n, partition)
     met = dealt.groupBy("block", "k").agg(F.collect_list("l").alias("ls"), F.collect_list("r").alias("rs"), F.first("same").alias("same"))
     met = met.select("block", "same", "rs", F.explode("ls").alias("l")).select("block", "same", "l", F.explode("rs").alias("r"))
     if symmetric:
@@ -223,6 +251,16 @@ def block_pairs(left: DataFrame, right: DataFrame, symmetric: bool = False, pair
     return met.select("block", "l", "r")
 
 
+def _send_pairs(left: DataFrame, right: DataFrame, symmetric: bool, n: int) -> DataFrame:
+    """Form the pairs, and send each to its block."""
+    lft, rgt = _structs(left, right)
+    met = left.select("k", lft.alias("l")).join(right.select("k", rgt.alias("r")), "k")
+    met = met.select("l", "r", _group("l.id", n).alias("p"), _group("r.id", n).alias("q"))
+    if symmetric:
+        met = met.where("p < q or (p = q and l.id <= r.id)")
+    return _in_blocks(met, symmetric, n, DataFrame.repartition)
+
+
 def mirror(df: DataFrame, a: str, b: str) -> DataFrame:
     """From one half of a symmetric relation, add the ``(b, a)`` rows in one pass; other columns are copied."""
     cols = [c for c in df.columns if c not in (a, b)]

@@ -3,25 +3,24 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType
 
-from weft.session import checkpointed, new_output_dir
-from weft.sources.delimited import read_delimited, write_delimited
+from weft.session import new_output_dir
+from weft.sources.delimited import escaped_text, read_delimited, unescaped_text, write_delimited
 
 
 def output_dir(spark: SparkSession, name: str, out_dir: str | None) -> str:
     return out_dir or new_output_dir(spark, name)
 
 
-def publish_tsv(df: DataFrame, name: str, out_dir: str | None = None, reread: bool = True) -> DataFrame:
-    """Write ``df`` as headerless tab-separated text and return the published rows.
+def publish_tsv(df: DataFrame, name: str, out_dir: str | None = None, escape: bool = False) -> DataFrame:
+    """Write ``df`` as headerless tab-separated text, and return the written folder as read back with ``df``'s schema.
 
-    With ``reread`` the returned DataFrame is the written folder read back with
-    ``df``'s schema, which cuts the lineage and proves the output parses; use it
-    only when no text field can hold a tab or line break.  Otherwise ``df`` is
-    computed once, and written and returned from its checkpoint.
+    Set ``escape`` where a text field may hold a tab or line break: such fields are
+    written as ``escaped_text`` says, and ``unescaped_text`` restores them.
     """
     spark = df.sparkSession
     path = output_dir(spark, name, out_dir)
-    df = df if reread else checkpointed(df)
-    write_delimited(df, path)
-    return read_delimited(spark, path, df.schema) if reread else df
+    texts = [f.name for f in df.schema.fields if escape and isinstance(f.dataType, StringType)]
+    write_delimited(df.withColumns({c: escaped_text(c) for c in texts}), path)
+    return read_delimited(spark, path, df.schema).withColumns({c: unescaped_text(c) for c in texts})

@@ -275,5 +275,4 @@ def tfidf_top_words(spark: SparkSession, base_dir: str, n_words: int = 300, out_
     """Per document, the ``n_words`` words with the highest TF-IDF score, written as TSV."""
     top = tfidf.top_words(document_matrix(spark, base_dir), n_words)
     out = top.select(F.col("row").alias("doc_id"), F.col("col").alias("word"), "score")
-    # Words may hold tabs or line breaks, so the returned rows are the computed ones.
-    return publish_tsv(out, "tfidf_top_words", out_dir, reread=False)
+    return publish_tsv(out, "tfidf_top_words", out_dir, escape=True)

@@ -8,13 +8,16 @@ by symbol), or for dividends by dividend rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weft.operators import records
 from weft.operators.relational import group_averages, group_stats, top_k_per_group
+from weft.operators.series import correlations, daily_growth, next_value
 from weft.plans.common import output_dir, publish_tsv
-from weft.session import read_table
+from weft.session import checkpointed, read_table
 from weft.sources import appended
 
 QUOTE_COLUMNS = [
@@ -269,7 +272,11 @@ LATEST_QUOTES_SQL = """(
 
 def _latest_quotes(spark: SparkSession, base_dir: str, value: str) -> DataFrame:
     """One ``value`` per symbol and trading day: of the latest delivery that has it, the lowest on ties."""
-    quotes = read_table(spark, base_dir, "stock_quotes").where(F.col(value).isNotNull()).select("symbol", "ymd", value, "ingested_at")
+    return _latest_values(read_table(spark, base_dir, "stock_quotes"), value)
+
+
+def _latest_values(quotes: DataFrame, value: str) -> DataFrame:
+    quotes = quotes.where(F.col(value).isNotNull()).select("symbol", "ymd", value, "ingested_at")
     latest = F.max(F.struct("ingested_at", (-F.col(value)).alias("negated")))
     return quotes.groupBy("symbol", "ymd").agg(latest.alias("latest")).select("symbol", "ymd", (-F.col("latest.negated")).alias(value))
 
@@ -306,6 +313,54 @@ def yearly_volume_leaders(spark: SparkSession, base_dir: str, k: int = 10) -> Da
 QUOTES_BY_DATE_PREFIX_SQL = "SELECT * FROM stock_quotes WHERE starts_with(strftime(ymd, '%Y-%m-%d'), '2016-12')"
 
 
+def _dates_from_prefix(prefix: str) -> Column:
+    """Whether a date, written ``yyyy-MM-dd``, starts with ``prefix``, with the range of dates that this implies."""
+    starts = F.col("ymd").cast("string").startswith(prefix)
+    known = re.fullmatch("([0-9]{1,4})|([0-9]{4})-(0[1-9]|1[0-2])?.*", prefix)
+    if not known:
+        return starts | F.lit(prefix == "")
+    year, month = known[1] or known[2], known[3]
+    first = F.lit(f"{year.ljust(4, '0')}-{month or '01'}-01").cast("date")
+    last = F.last_day(F.lit(f"{year.ljust(4, '9')}-{month or '12'}-01").cast("date"))
+    return F.col("ymd").between(first, last) & starts
+
+
 def quotes_by_date_prefix(spark: SparkSession, base_dir: str, prefix: str = "2016-12") -> DataFrame:
-    """All quotes whose date, written ``yyyy-MM-dd``, starts with ``prefix``."""
-    return read_table(spark, base_dir, "stock_quotes").where(F.col("ymd").cast("string").startswith(prefix) | F.lit(prefix == ""))
+    """All quotes whose date, written ``yyyy-MM-dd``, starts with ``prefix``; only their range of dates is read."""
+    return read_table(spark, base_dir, "stock_quotes").where(_dates_from_prefix(prefix))
+
+
+RETURN_CORRELATIONS_SQL = """
+WITH q AS (SELECT symbol, ymd, price_adj_close AS price FROM stock_quotes WHERE price_adj_close > 0
+           QUALIFY row_number() OVER (PARTITION BY symbol, ymd ORDER BY ingested_at DESC NULLS LAST, price_adj_close) = 1),
+r AS (SELECT symbol, ymd, price / lag(price) OVER (PARTITION BY symbol ORDER BY ymd) - 1 AS r FROM q)
+SELECT x.symbol AS symbol_a, y.symbol AS symbol_b, count(*) AS days,
+       CASE WHEN max(x.r) - min(x.r) > 1e-14 AND max(y.r) - min(y.r) > 1e-14 THEN corr(x.r, y.r) END AS correlation
+FROM r x JOIN r y ON x.ymd = y.ymd AND x.symbol COLLATE "binary" < y.symbol COLLATE "binary"
+WHERE x.r IS NOT NULL AND y.r IS NOT NULL GROUP BY 1, 2 HAVING count(*) >= 2
+"""
+
+
+def return_correlations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every two symbols, the correlation of their daily returns on the days that both have one."""
+    quotes = read_table(spark, base_dir, "stock_quotes").where("price_adj_close > 0")
+    # Checkpointed, as the number of pairs is counted first.
+    growth = checkpointed(daily_growth(_latest_values(quotes, "price_adj_close"), "price_adj_close"))
+    found = correlations(growth)
+    return found.select(F.col("a").alias("symbol_a"), F.col("b").alias("symbol_b"), "days", "correlation")
+
+
+DIVIDENDS_NEXT_TRADING_DAY_SQL = """
+WITH q AS (SELECT upper(trim(symbol, ' ')) AS symbol, ymd, price_close FROM stock_quotes WHERE price_close IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY upper(trim(symbol, ' ')), ymd ORDER BY ingested_at DESC NULLS LAST, price_close) = 1),
+d AS (SELECT upper(trim(symbol, ' ')) AS symbol, ymd, dividend FROM stock_dividends)
+SELECT d.symbol, d.ymd, d.dividend, q.ymd AS trade_ymd, q.price_close
+FROM d ASOF LEFT JOIN q ON d.symbol = q.symbol AND d.ymd <= q.ymd
+"""
+
+
+def dividends_next_trading_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every dividend with the first close at which it could be reinvested, weekend and holiday payouts included."""
+    symbol = F.upper(F.trim("symbol")).alias("symbol")
+    closes = _latest_values(read_table(spark, base_dir, "stock_quotes").withColumn("symbol", symbol), "price_close")
+    return next_value(read_table(spark, base_dir, "stock_dividends").select(symbol, "ymd", "dividend"), closes, "price_close")

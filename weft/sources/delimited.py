@@ -44,6 +44,28 @@ def format_field(c: Column, dtype, null_value: str = "", timestamp_format: str =
     return F.coalesce(text, F.lit(null_value))
 
 
+# What stands for a tab, line feed and carriage return in escaped text.
+ESCAPES = {"\t": "\\t", "\n": "\\n", "\r": "\\r"}
+
+
+def escaped_text(name: str) -> Column:
+    """Text that fits in one field: ``\\t``, ``\\n`` and ``\\r`` for tabs and line breaks, and every backslash doubled."""
+    text = F.replace(F.col(name), F.lit("\\"), F.lit("\\\\"))
+    for char, escape in ESCAPES.items():
+        text = F.replace(text, F.lit(char), F.lit(escape))
+    return text
+
+
+def unescaped_text(name: str) -> Column:
+    """The text that ``escaped_text`` was given."""
+    def restored(part: Column) -> Column:
+        for char, escape in ESCAPES.items():
+            part = F.replace(part, F.lit(escape), F.lit(char))
+        return part
+
+    return F.array_join(F.transform(F.split(name, r"\\\\", -1), restored), "\\")
+
+
 def delimited_line(df: DataFrame, sep: str = "\t", null_value: str = "", fields: list[str] | None = None) -> Column:
     """One line of text per row: the fields joined by ``sep`` without quoting."""
     types = dict((f.name, f.dataType) for f in df.schema.fields)
