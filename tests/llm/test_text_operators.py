@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import re
+import random
 import zlib
 from collections import Counter
 
@@ -154,3 +155,15 @@ def test_token_files_hold_every_document_in_order(spark, scratch):
         want.append((i, start, len(ids), zlib.crc32(ids.tobytes())))
         start += len(ids)
     assert got == want
+
+
+def test_pieces_give_the_ids_of_whole_texts(monkeypatch):
+    monkeypatch.setattr(token_files, "_MEMO", 200)
+    encoder = token_files.TextEncoder(vocabulary_path())
+    random.seed(8)
+    parts = ["<|endoftext|>", "<|", "|>", "endoftext", "'s", "'", "s", "re", " ", "\n", "\xa0", "\u3000", "é", "漢", "a", "Z", ".", "-", "12", "@", "_", "\u0301", "\x7f", "\x00"]
+    for _ in range(5):
+        texts = ["".join(random.choices(parts, k=random.randint(0, 14))) for _ in range(600)]
+        ids, lengths = encoder.encode(texts)
+        want = [[*encoder.tokenizer.encode(t, add_special_tokens=False).ids, token_files.END_ID] for t in texts]
+        assert lengths.tolist() == [*map(len, want)] and ids.tolist() == sum(want, [])

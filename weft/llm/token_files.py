@@ -16,6 +16,7 @@ import os
 import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -36,12 +37,14 @@ _SPACE = np.zeros(0x3002, bool)
 _SPACE[[*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]] = True
 #: Characters of the texts in one segment; a longer text has its own.
 SEGMENT_CHARS = 1_000_000
-#: Distinct words whose ids a task remembers at a time.
-_MEMO = 300_000
-#: New words that the tokenizer gets as one text.
+#: What a text is cut by, beside white space (1): a sign behind a letter.
+_SIGN, _LETTER = 2, 3
+#: Distinct pieces after which those that have not come again are forgotten.
+_MEMO = 250_000
+#: New pieces that the tokenizer gets as one text.
 _TOGETHER = 1_000
 
-_FILES = "part int, segment int, doc_ids array<long>, lengths array<long>, n_ids long, payload binary"
+_FILES = "part int, segment int, before long, doc_ids array<long>, lengths array<long>, n_ids long, payload binary"
 
 
 def pack_ids(ids: np.ndarray) -> bytes:
@@ -60,15 +63,17 @@ def pack_ids(ids: np.ndarray) -> bytes:
     sizes = np.stack([widths[:, i] * BLOCK // 8 + 5 * (BLOCK - r) for i, r in enumerate(ranks)], axis=1)
     width = widths[np.arange(n_blocks), sizes.argmin(axis=1)]
     over = rest >= (np.uint64(1) << width.astype(np.uint64))[:, None]
+    block, place = np.nonzero(over)
+    place, value, patches = place.astype(np.uint8), rest[over].astype("<u4"), np.searchsorted(block, np.arange(n_blocks + 1)).tolist()
     blocks: list[bytes] = [b""] * n_blocks
     for w in np.unique(width).tolist():
         rows = np.flatnonzero(width == w)
         bits = (rest[rows, :, None] >> np.arange(w, dtype=np.uint32)) & np.uint32(1)
         packed = np.packbits(bits.astype(np.uint8).reshape(len(rows), -1), axis=1, bitorder="little")
         for i, row in enumerate(rows.tolist()):
-            places = np.flatnonzero(over[row]) if w < 32 else np.empty(0, int)
-            head = struct.pack("<IBB", low[row], w, len(places))
-            blocks[row] = head + packed[i].tobytes() + places.astype(np.uint8).tobytes() + rest[row, places].astype("<u4").tobytes()
+            start, end = patches[row], patches[row + 1]
+            head = struct.pack("<IBB", low[row], w, end - start)
+            blocks[row] = head + packed[i].tobytes() + place[start:end].tobytes() + value[start:end].tobytes()
     starts = np.cumsum([0, *map(len, blocks)])[:-1].astype("<u4")
     return struct.pack("<I", len(ids)) + starts.tobytes() + b"".join(blocks)
 
@@ -99,73 +104,91 @@ def unpack_ids(payload: bytes, start: int = 0, end: int | None = None) -> np.nda
 
 
 class TextEncoder:
-    """Encodes texts with a byte-level vocabulary, each distinct word once.
+    """Encodes texts with a byte-level vocabulary, each distinct piece once.
 
-    Such vocabularies never join white space with what stands before it, so a
-    text's ids are those of its words, each read with the white space before it.
+    Such vocabularies never join white space with what stands before it, nor a letter
+    with a sign behind it.  So a text can be cut there, and its ids are those of the pieces.
     """
 
     def __init__(self, tokenizer_path: str):
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
         self.memo: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.n_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self.n_bytes[list(vocabulary.values())] = [*map(len, vocabulary)]
+        # Tokens that were added to the vocabulary are found in any text, so none may be cut.
+        added = {c for token in self.tokenizer.get_added_tokens_decoder().values() for c in token.content}
+        signs = [c for c in range(0x21, 0x7F) if not chr(c).isalpha() and chr(c) not in added]
+        self.signs = frozenset(map(chr, signs))
+        self.kind = _SPACE.astype(np.uint8)
+        self.kind[signs] = _SIGN
+        self.kind[[c for c in range(0x7F) if chr(c).isalpha()]] = _LETTER
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each with the end id behind it, and how many each text has."""
         codes = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4")
         sizes = np.fromiter(map(len, texts), np.int64, len(texts))
         ends = np.cumsum(sizes)
-        space = _SPACE[np.minimum(codes, len(_SPACE) - 1)]
-        begins = space.copy()
-        begins[1:] &= ~space[:-1]
+        kind = self.kind[np.minimum(codes, len(self.kind) - 1)]
+        begins = kind == 1
+        begins[1:] &= kind[:-1] != 1
+        begins[1:] |= (kind[1:] == _SIGN) & (kind[:-1] == _LETTER)
         begins[(ends - sizes)[sizes > 0]] = True
         begins = np.flatnonzero(begins)
         offsets = pa.py_buffer(np.append(begins, len(codes)) * codes.itemsize)
-        words = pa.Array.from_buffers(pa.large_binary(), len(begins), [None, offsets, pa.py_buffer(codes)]).dictionary_encode()
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(begins), [None, offsets, pa.py_buffer(codes)]).dictionary_encode()
 
-        ids_of = [*self._word_ids(words.dictionary.to_pylist()), np.array([END_ID], "<u4").tobytes()]
+        ids_of = [*self._piece_ids(pieces.dictionary.to_pylist()), np.array([END_ID], "<u4").tobytes()]
         n_ids = np.fromiter(map(len, ids_of), np.int64, len(ids_of)) // 4
         first = np.cumsum(n_ids) - n_ids
         text_ends = np.searchsorted(begins, ends)
-        sequence = np.insert(words.indices.to_numpy().astype(np.int64), text_ends, len(ids_of) - 1)
+        sequence = np.insert(pieces.indices.to_numpy().astype(np.int64), text_ends, len(ids_of) - 1)
         n = n_ids[sequence]
         until = np.cumsum(n)
         ids = np.frombuffer(b"".join(ids_of), "<u4")[np.arange(until[-1]) + np.repeat(first[sequence] - until + n, n)]
         return ids, np.diff(until[text_ends + np.arange(len(texts))], prepend=0)
 
-    def _word_ids(self, words: list[bytes]) -> list[bytes]:
-        """The ids of each word, both as four bytes a character or id."""
+    def _piece_ids(self, pieces: list[bytes]) -> list[bytes]:
+        """The ids of each piece, both as four bytes a character or id."""
         if len(self.memo) > _MEMO:
-            self.memo.clear()
-        new = [w for w in words if w not in self.memo]
-        texts = [w.decode("utf-32-le") for w in new]
-        for start in range(0, len(new), _TOGETHER):
-            self.memo.update(zip(new[start : start + _TOGETHER], self._encode_joined(texts[start : start + _TOGETHER])))
-        return [self.memo[w] for w in words]
-
-    def _encode_joined(self, words: list[str]) -> list[bytes]:
-        """Encode words as one text and cut its ids where the words end.
-
-        White space sets a word apart from the one before it.  Words that don't begin
-        with any, or end in some, are encoded by themselves.
-        """
-        joined = [i for i, w in enumerate(words) if w[0].isspace() and not w[-1].isspace()]
-        out = [b""] * len(words)
-        ids = np.array(self.tokenizer.encode("".join(words[i] for i in joined), add_special_tokens=False).ids, "<u4")
-        ends = np.cumsum([len(words[i].encode()) for i in joined], dtype=np.int64)
+            self.memo, self.older = {}, self.memo
+        unknown = [p for p in pieces if p not in self.memo]
+        again = {p: self.older[p] for p in unknown if p in self.older}
+        self.memo.update(again)
+        new = [p for p in unknown if p not in again]
+        texts = [p.decode("utf-32-le") for p in new]
+        spaced = [i for i, t in enumerate(texts) if t[0].isspace() and not t[-1].isspace()]
+        signed = [i for i, t in enumerate(texts) if t[0] in self.signs and "A" <= t[-1] <= "z" and t[-1].isalpha()]
+        # Put one after another, these pieces stay apart, so many are encoded at once.
+        for group in (spaced, signed):
+            for start in range(0, len(group), _TOGETHER):
+                some = group[start : start + _TOGETHER]
+                self.memo.update(zip([new[i] for i in some], self._encode_joined([texts[i] for i in some])))
+        for i in set(range(len(new))).difference(spaced, signed):
+            self.memo[new[i]] = self._ids(texts[i]).tobytes()
+        return [self.memo[p] for p in pieces]
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def _encode_joined(self, pieces: list[str]) -> list[bytes]:
+        """Encode pieces as one text and cut its ids where the pieces end."""
+        ids = self._ids("".join(pieces))
+        ends = np.cumsum([len(p.encode()) for p in pieces], dtype=np.int64)
         cuts = np.searchsorted(np.cumsum(self.n_bytes[ids]), ends) + 1
-        for i, start, end in zip(joined, [0, *cuts.tolist()], cuts.tolist()):
-            out[i] = ids[start:end].tobytes()
-        for i in set(range(len(words))).difference(joined):
-            out[i] = np.array(self.tokenizer.encode(words[i], add_special_tokens=False).ids, "<u4").tobytes()
-        return out
+        return [ids[start:end].tobytes() for start, end in zip([0, *cuts.tolist()], cuts.tolist())]
+
+
+@lru_cache(maxsize=1)
+def text_encoder(tokenizer_path: str) -> TextEncoder:
+    """The encoder of this process, which keeps what it knows from one task to the next."""
+    return TextEncoder(tokenizer_path)
 
 
 def _segments(tokenizer_path: str):
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, segment = TextEncoder(tokenizer_path), 0
+        encoder, segment, before = text_encoder(tokenizer_path), 0, 0
         for batch in batches:
             texts = [t or "" for t in batch["text"]]
             for part in chunks(texts, SEGMENT_CHARS):
@@ -173,12 +196,13 @@ def _segments(tokenizer_path: str):
                 yield pd.DataFrame({
                     "part": [int(batch["part"].iloc[0])],
                     "segment": [segment],
+                    "before": [before],
                     "doc_ids": [[None if pd.isna(d) else int(d) for d in batch["doc_id"].iloc[part]]],
                     "lengths": [lengths],
                     "n_ids": [len(ids)],
                     "payload": [pack_ids(ids)],
                 })
-                segment += 1
+                segment, before = segment + 1, before + len(ids)
 
     return write
 
@@ -212,14 +236,15 @@ def _documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """Segments of token files with ``first``, the number of ids before each one."""
+    """Segments of token files with ``first``, the number of ids before each one.
+
+    A segment knows the ids before it in its part.  Only the totals of the parts, one
+    small row for each task that wrote, are added up and sent to all readers.
+    """
     files = spark.read.schema(_FILES).parquet(path)
     parts = files.groupBy("part").agg(F.sum("n_ids").alias("n"))
-    before = parts.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("before"))
-    sizes = files.select("part", "segment", "n_ids")
-    inside = F.sum("n_ids").over(Window.partitionBy("part").orderBy("segment")) - F.col("n_ids")
-    firsts = sizes.withColumn("inside", inside).join(before, "part").select("part", "segment", (F.col("before") + F.col("inside")).alias("first"))
-    return files.join(firsts, ["part", "segment"])
+    starts = parts.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("start"))
+    return files.join(F.broadcast(starts), "part").withColumn("first", F.col("start") + F.col("before"))
 
 
 def token_file_index(spark: SparkSession, path: str) -> DataFrame:
