@@ -191,3 +191,24 @@ def test_pipeline_stages_keep_clean_documents(spark, scratch):
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
     rows = corpus_pipeline.run(spark, scratch).collect()
     assert {r.doc_id for r in rows} == {*clean, 402, 403}
+
+
+def test_pipeline_stages_take_odd_rows_and_column_names(spark, scratch):
+    # Made-up texts: a passage of over 50 words that several documents share, and odd rows.
+    passage = "\n".join(f"line {n} of a passage that some documents have in common" for n in range(8))
+    texts = [None, "", " \n ", passage, f"own words first\n{passage}", f"{passage}\nown words last", "x" * 50_000, "a short text", "a short text"]
+    rows = [(i, t, len(t or ""), i, f"g{i}", -i, [i]) for i, t in enumerate(texts)]
+    rows += rows[3:5]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long, doc_key long, gone string, removed_lines int, row array<long>")
+    benchmark = [(1, "one item of a benchmark that no document of this table holds at all, long enough to search for")]
+    spark.createDataFrame(benchmark, "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    for stage in (corpus_pipeline.drop_repeated_passages, corpus_pipeline.drop_near_duplicates, corpus_pipeline.drop_benchmark_leaks):
+        kept = stage(spark, docs, scratch)
+        assert kept.columns == docs.columns
+        kept = kept.collect()
+        assert {r.doc_id for r in kept} >= {0, 3, 6}
+        assert all((r.doc_key, r.gone, r.removed_lines, r.row) == (r.doc_id, f"g{r.doc_id}", -r.doc_id, [r.doc_id]) for r in kept)
+        assert stage(spark, docs.limit(0), scratch).count() == 0
+    shorter = {r.doc_id: r for r in corpus_pipeline.drop_repeated_passages(spark, docs, scratch).collect()}
+    assert (shorter[4].text, shorter[5].text, shorter[4].n_chars) == ("own words first", "own words last", 15)
+    assert corpus_pipeline.pack(spark, docs, scratch).count() > 0

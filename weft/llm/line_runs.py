@@ -64,11 +64,6 @@ def _line_rows(min_words: int):
     return rows
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    text = F.coalesce("text", F.lit(""))
-    return docs.withColumn("doc_key", F.xxhash64("doc_id", text))
-
-
 def _suffix_ranks(lines: DataFrame, longest: int) -> DataFrame:
     """Ranks of the repeated blocks of 1, 2, 4... lines up to ``longest``: rows ``(level, doc_key, place, rank)``."""
     repeated = stored(lines.groupBy("rank").count().where("count > 1").select("rank"), "repeated-lines")
@@ -132,24 +127,26 @@ def _without_lines(text: pd.Series, removed: pd.Series) -> pd.Series:
     return pd.Series([kept(t, r) for t, r in zip(text, removed)], dtype=object)
 
 
-def without_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+def without_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS, count_as: str = "removed_lines") -> DataFrame:
     """Delete every later copy of a run of lines that documents share, keeping the first.
 
     A run counts from ``min_words`` words on; lines compare without surrounding
     blanks, and lines without words neither count nor break a run.  The result has
-    the columns of ``docs`` with the shortened ``text``, and ``removed_lines``, how
-    many lines went.  A document that is one long copy ends up with an empty text
-    or its blank lines.
+    the columns of ``docs`` with the shortened ``text``, and ``count_as``, how many
+    lines went; a column of that name is replaced.  A document that is one long copy
+    ends up with an empty text or its blank lines.
 
-    Null texts stay null, empty tables stay empty, other columns pass through.
-    Rows repeated whole are one document: they get the same text.
+    Null texts stay null, empty tables stay empty, other columns pass through whatever
+    their names.  Rows repeated whole are one document: they get the same text.
     """
-    keyed = _keyed(docs.drop("removed_lines", "doc_key"))
-    removed = stored(repeated_lines(keyed, min_words).groupBy("doc_key").agg(F.collect_list("line").alias("gone")), "removed-lines")
+    keyed = docs.select(F.xxhash64("doc_id", F.coalesce("text", F.lit(""))).alias("doc_key"), F.struct("*").alias("row"))
+    lines = repeated_lines(keyed.select("doc_key", "row.doc_id", "row.text"), min_words)
+    removed = stored(lines.groupBy("doc_key").agg(F.collect_list("line").alias("gone")), "removed-lines")
     touched, whole = apart(keyed, F.col("doc_key"), removed.select("doc_key"))
     # Stored first, so that no task needs two Python processes at once.
-    touched = stored(touched, "touched").join(removed, "doc_key", "left").withColumn("text", _without_lines("text", "gone"))
-    touched = touched.withColumn("removed_lines", F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).cast("long"))
-    whole = whole.withColumn("removed_lines", F.lit(0).cast("long"))
-    columns = [c for c in whole.columns if c != "doc_key"]
-    return touched.select(columns).union(whole.select(columns))
+    touched = stored(touched, "touched").join(removed, "doc_key", "left")
+    text = _without_lines("row.text", "gone").alias("text")
+    count = F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).cast("long").alias("count")
+    both = touched.select("row", text, count).union(whole.select("row", "row.text", F.lit(0).cast("long")))
+    others = [F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns if c != count_as]
+    return both.select(*others, F.col("count").alias(count_as))
