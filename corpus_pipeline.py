@@ -26,10 +26,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Passages that an earlier document has are cut out; a document that was nothing else goes."""
-    shorter = line_runs.without_repeated_runs(docs)
+    removed = "removed_lines"
+    while removed in docs.columns:
+        removed += "_"
+    shorter = line_runs.without_repeated_runs(docs, count_as=removed)
     if "n_chars" in docs.columns:
-        shorter = shorter.withColumn("n_chars", F.when(F.col("removed_lines") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
-    return shorter.where("removed_lines = 0 or text rlike '\\\\S'").select(docs.columns)
+        shorter = shorter.withColumn("n_chars", F.when(F.col(removed) > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
+    return shorter.where((F.col(removed) == 0) | F.col("text").rlike(r"\S")).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
