@@ -117,6 +117,44 @@ def test_terms_reveal_an_address_of_one_document_and_copies_count_once(spark):
     assert shown[6] == texts[6]
 
 
+def test_disclosing_terms_equal_a_plain_count(spark):
+    # Made-up texts: common and rare words around made-up addresses, some of them far away.
+    random.seed(11)
+    common, rare = [f"w{c}" for c in "abcdefgh"], [f"rare{a}{b}" for a in "abcdef" for b in "abcdef"]
+    common = [w.replace("w", "word") for w in common]
+    texts = []
+    for i in range(150):
+        text = [random.choice(rare if random.random() < 0.1 else common) for _ in range(random.randint(1, 40))]
+        for _ in range(random.choice([0, 0, 1, 3])):
+            text.insert(random.randint(0, len(text)), f"box{random.randint(1, 9)}@site{random.randint(1, 3)}.org")
+        texts.append(" ".join(text))
+    texts += texts[:20]
+    own = {t: [m.span() for m in re.finditer(r"\S+@\S+", t)] for t in set(texts)}
+    words = {t: [m for m in re.finditer(r"[a-z]+", t) if not any(s < m.end() and m.start() < e for s, e in own[t])] for t in own}
+    n_term = Counter(w for t in own for w in set(re.findall(r"[a-z]+", t)))
+    n_entity, n_both, beside = Counter(), Counter(), {}
+    for t, spans in own.items():
+        beside[t] = {(t[s:e], m[0]) for s, e in spans for m in words[t] if min(abs(m.start() - s), abs(m.start() - e)) <= personal_data.NEAR}
+        n_entity.update({t[s:e] for s, e in spans})
+        n_both.update(beside[t])
+
+    def telling(entity: str, term: str) -> bool:
+        usual, prior = n_term[term] / len(own), personal_data.PRIOR_DOCUMENTS
+        share = (n_both[entity, term] + prior * usual) / (n_entity[entity] + prior)
+        return np.log2(share / usual) > personal_data.MAX_DISCLOSED * np.log2(len(own) / n_entity[entity])
+
+    found = personal_data.personal_spans(documents(spark, texts)).collect()
+    assert len(found) == len(texts)
+    shown = 0
+    for row in found:
+        t = texts[row.doc_id]
+        terms = {term for entity, term in beside[t] if telling(entity, term)}
+        got = [(s.start, s.end) for s in row.spans if personal_data.KINDS[s.kind] == "term"]
+        assert got == [m.span() for m in words[t] if m[0] in terms]
+        shown += len(got)
+    assert shown > 20
+
+
 def test_conversations_read_back_unchanged(spark):
     mark = "\\### Assistant: </turn>\n</part> \\t :\n ok"
     rows = [

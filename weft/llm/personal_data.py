@@ -2,8 +2,8 @@
 
 Addresses, numbers and cards are found by pattern.  Masking them is not enough if
 other words of the document point to them, so corpus statistics decide which do:
-the pointwise mutual information of a term and an entity, over documents, is
-compared with the information content of the entity.  A term that reveals more
+the pointwise mutual information of an entity and a term beside it, over documents,
+is compared with the information content of the entity.  A term that reveals more
 than the allowed share is a span of its own, to be generalised like the rest.
 
 Method: D. Sánchez and M. Batet, "C-sanitized: a privacy model for document
@@ -32,6 +32,8 @@ MAX_DISCLOSED = 0.9
 #: Documents, as of the whole corpus, that join those of an entity when a term's share among them is
 #: estimated: the fewer documents name the entity, the more they draw it to the term's usual share.
 PRIOR_DOCUMENTS = 0.5
+#: Characters between the ends of an entity and the start of words that count as being together with it.
+NEAR = 40
 
 _SPAN = "struct<start: int, kind: int, end: int, entity: bigint>"
 _EDGE_OF_WORD = r"(?<=\p{L})(?=\P{L})|(?<=\P{L})(?=\p{L})"
@@ -98,28 +100,43 @@ def _each_text_once(texts: DataFrame) -> DataFrame:
     return single.union(texts.join(repeated, "text_key", "left_semi").select("text_key", "text").dropDuplicates(["text_key"]))
 
 
-def _disclosing(found: DataFrame, texts: DataFrame) -> DataFrame:
-    """Terms that reveal an entity named in the same text: rows ``(text_key, term)``.
-
-    Both tables hold each text once, so copies are no evidence of their own.
+def _free_words(found: DataFrame) -> DataFrame:
+    """Words outside all spans, with their places: rows ``(text_key, term, start, end)``."""
+    pieces = found.select("text_key", F.posexplode(F.split("text", _EDGE_OF_WORD, -1)).alias("nth", "piece"))
+    end = F.sum(F.length("piece")).over(Window.partitionBy("text_key").orderBy("nth")).cast("int")
+    words = pieces.select("text_key", "piece", (end - F.length("piece")).alias("start"), end.alias("end")).where(F.col("piece").rlike(r"^\p{L}"))
+    spans = found.select("text_key", F.inline("spans")).select("text_key", F.lit(None).cast("long").alias("term"), "start", "end", F.lit(False).alias("word"))
+    both = spans.unionByName(words.select("text_key", F.xxhash64(F.lower("piece")).alias("term"), "start", "end", F.lit(True).alias("word")))
+    order = Window.partitionBy("text_key").orderBy("start", "word")
+    # Words don't overlap each other, so only a span can start inside one.
+    covered = F.coalesce(F.max(F.when(~F.col("word"), F.col("end"))).over(order.rowsBetween(Window.unboundedPreceding, 0)) > F.col("start"), F.lit(False))
+    entered = F.coalesce(F.lead("start").over(order) < F.col("end"), F.lit(False))
+    placed = both.withColumn("taken", covered | entered)
+    return placed.where("word and not taken").select("text_key", "term", "start", "end")
+
+
+def _disclosing(found: DataFrame, words: DataFrame, texts: DataFrame) -> DataFrame:
+    """Terms that reveal an entity they stand beside: rows ``(text_key, term)``.
+
+    Words count as being together with an entity within ``NEAR`` characters of it, so
+    there are only a few pairs for every word, however many entities a text names.
+    All tables hold each text once, so copies are no evidence of their own.
     """
     everywhere = texts.select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
     total = texts.count()
-    mentions = found.select("text_key", F.explode(F.array_distinct(F.col("spans")["entity"])).alias("entity"))
-    mentions = stored(mentions.join(mentions.groupBy("entity").agg(F.count("*").alias("n_entity")), "entity"), "mentions")
+    mentions = found.select("text_key", F.inline("spans"))
+    entities = mentions.groupBy("entity").agg(F.count_distinct("text_key").alias("n_entity"))
+    cell = F.floor(F.col("point") / NEAR)
+    ends = mentions.select("text_key", "entity", F.explode(F.array("start", "end")).alias("point"))
+    ends = ends.select("*", F.explode(F.sequence(cell - 1, cell + 1)).alias("cell"))
+    near = words.withColumn("cell", F.floor(F.col("start") / NEAR)).join(ends, ["text_key", "cell"]).where(F.abs(F.col("start") - F.col("point")) <= NEAR)
+    near = stored(near.select("text_key", "entity", "term").distinct(), "near-terms")
+    together = near.groupBy("entity", "term").agg(F.count("*").alias("n_both")).join(entities, "entity").join(everywhere, "term")
     information = F.log2(total / F.col("n_entity"))
-    most = F.log2(total / F.col("n_term"))
-    # No term reveals more than its own information, so common ones are left out before pairs are formed.
-    least = mentions.groupBy("text_key").agg(F.min(information).alias("least"))
-    masked = F.regexp_replace("text", "|".join(PATTERNS.values()), " ")
-    terms = found.select("text_key", F.explode(_terms(masked)).alias("term")).join(everywhere, "term").join(least, "text_key")
-    terms = stored(terms.where(most > MAX_DISCLOSED * F.col("least")).select("text_key", "term", "n_term"), "terms")
-    together = mentions.join(terms, "text_key").where((information > 0) & (most > MAX_DISCLOSED * information))
-    together = together.groupBy("entity", "n_entity", "term", "n_term").agg(F.count("*").alias("n_both"))
     usual = F.col("n_term") / total
     share = (F.col("n_both") + PRIOR_DOCUMENTS * usual) / (F.col("n_entity") + PRIOR_DOCUMENTS)
-    telling = stored(together.where(F.log2(share / usual) > MAX_DISCLOSED * information).select("entity", "term"), "telling")
-    return mentions.join(telling, "entity").select("text_key", "term").distinct().join(terms, ["text_key", "term"], "left_semi")
+    telling = together.where((information > 0) & (F.log2(share / usual) > MAX_DISCLOSED * information)).select("entity", "term")
+    return near.join(telling, ["entity", "term"]).select("text_key", "term").distinct()
 
 
 def personal_spans(docs: DataFrame) -> DataFrame:
@@ -133,14 +150,10 @@ def personal_spans(docs: DataFrame) -> DataFrame:
     spans = F.array_sort(F.concat(*(pattern_spans(F.col("text"), kind) for kind in PATTERNS)))
     every = stored(texts.select("doc_id", "text_key", spans.alias("spans"), "text").withColumn("text", F.when(F.size("spans") > 0, F.col("text"))), "spans")
     found = every.where("text is not null").dropDuplicates(["text_key"])
-    telling = stored(_disclosing(found, _each_text_once(texts)), "disclosing")
-
-    pieces = found.join(telling.select("text_key").distinct(), "text_key", "left_semi").select("text_key", "spans", F.posexplode(F.split("text", _EDGE_OF_WORD, -1)).alias("nth", "piece"))
-    end = F.sum(F.length("piece")).over(Window.partitionBy("text_key").orderBy("nth")).cast("int")
-    words = pieces.select("text_key", "spans", F.xxhash64(F.lower("piece")).alias("term"), (end - F.length("piece")).alias("start"), end.alias("end"))
-    free = ~F.exists("spans", lambda s: (s["start"] < F.col("end")) & (s["end"] > F.col("start")))
+    words = stored(_free_words(found), "free-words")
+    telling = _disclosing(found, words, _each_text_once(texts))
     term = F.struct("start", F.lit(KINDS.index("term")).alias("kind"), "end", F.col("term").alias("entity"))
-    more = words.join(telling, ["text_key", "term"]).where(free).groupBy("text_key").agg(F.collect_list(term).alias("more"))
+    more = words.join(telling, ["text_key", "term"]).groupBy("text_key").agg(F.collect_list(term).alias("more"))
     both = F.when(F.col("more").isNull(), F.col("spans")).otherwise(F.array_sort(F.concat("spans", "more")))
     return every.select("doc_id", "text_key", "spans").join(stored(more, "term-spans"), "text_key", "left").select("doc_id", F.col("spans").alias("base"), both.alias("spans"))
 
