@@ -120,13 +120,12 @@ def test_terms_reveal_an_address_of_one_document_and_copies_count_once(spark):
 def test_disclosing_terms_equal_a_plain_count(spark):
     # Made-up texts: common and rare words around made-up addresses, some of them far away.
     random.seed(11)
-    common, rare = [f"w{c}" for c in "abcdefgh"], [f"rare{a}{b}" for a in "abcdef" for b in "abcdef"]
-    common = [w.replace("w", "word") for w in common]
+    common, rare = [f"word{c}" for c in "abcdefgh"], [f"rare{a}{b}{c}" for a in "abcdefgh" for b in "abcdefgh" for c in "abcdefgh"]
     texts = []
     for i in range(150):
         text = [random.choice(rare if random.random() < 0.1 else common) for _ in range(random.randint(1, 40))]
         for _ in range(random.choice([0, 0, 1, 3])):
-            text.insert(random.randint(0, len(text)), f"box{random.randint(1, 9)}@site{random.randint(1, 3)}.org")
+            text.insert(random.randint(0, len(text)), f"box{random.randint(1, 60)}@site{random.randint(1, 3)}.org")
         texts.append(" ".join(text))
     texts += texts[:20]
     own = {t: [m.span() for m in re.finditer(r"\S+@\S+", t)] for t in set(texts)}
