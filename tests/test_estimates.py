@@ -54,21 +54,6 @@ def test_median_rank_within_one_percent(spark, tables):
         assert ranks and any(abs(r - target) <= slack for r in ranks)
 
 
-def test_heavy_hitter_bigrams_within_bounds(spark, tables):
-    base, con = tables
-    exact = dict(con.execute(f"""
-        WITH t AS (SELECT list_filter({_tokens_sql('line')}, lambda x: x <> '') AS t FROM play_lines)
-        SELECT t[i] || ' ' || t[i + 1] AS g, count(*) FROM t, LATERAL (SELECT unnest(range(1, len(t))) AS i)
-        GROUP BY 1""").fetchall())
-    m = sum(exact.values())
-    kth = sorted(exact.values(), reverse=True)[9]
-    got = text_jobs.approx_top_ngrams(spark, base).collect()
-    assert len(got) == 10
-    for r in got:
-        assert abs(r["count"] - exact[r.ngram]) <= 0.001 * m
-        assert exact[r.ngram] >= kth - 0.002 * m
-
-
 def test_minhash_pairs_recall_and_accuracy(spark, tables):
     base, con = tables
     exact = {(a, b): s for a, b, s in con.execute(f"""

@@ -1,61 +1,12 @@
-"""Approximate aggregates with bounded memory per group.
-
-* distinct counts: HyperLogLog++ (``approx_count_distinct``)
-* quantiles: ``percentile_approx`` (see the series jobs)
-* heavy hitters: mergeable Misra-Gries summaries, one per partition, merged
-  with a grouped sum.  Every estimate undercounts by at most ``M / (capacity + 1)``
-  for ``M`` total occurrences, whatever the skew, and only ``capacity`` rows per
-  partition cross the network.
-"""
+"""Approximate aggregates with bounded memory per group: distinct counts by HyperLogLog++."""
 
 from __future__ import annotations
 
-import sys
-
-from collections import Counter
-from typing import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weft.operators.relational import top_k
-
-# Functions of this module run inside Python workers; ship them by value so the
-# workers need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def approx_distinct(df: DataFrame, keys: list[str], value: Column | str, out: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct count of ``value`` per key (relative standard deviation ``rsd``)."""
     v = F.col(value) if isinstance(value, str) else value
     return df.groupBy(*keys).agg(F.approx_count_distinct(v, rsd).cast("double").alias(out))
-
-
-def _misra_gries(capacity: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: Counter = Counter()
-        for batch in batches:
-            counts.update(batch["item"].value_counts().to_dict())
-            if len(counts) > 4 * capacity:
-                counts = _prune(counts, capacity)
-        counts = _prune(counts, capacity)
-        yield pd.DataFrame({"item": list(counts.keys()), "count": list(counts.values())}, columns=["item", "count"]).astype({"count": "int64"})
-
-    return summarize
-
-
-def _prune(counts: Counter, capacity: int) -> Counter:
-    """Misra-Gries reduction: subtract the (capacity+1)-th largest count from all, keep positives."""
-    if len(counts) <= capacity:
-        return counts
-    cut = sorted(counts.values(), reverse=True)[capacity]
-    return Counter({k: v - cut for k, v in counts.items() if v > cut})
-
-
-def heavy_hitters(items: DataFrame, item: str, k: int, capacity: int = 4_000) -> DataFrame:
-    """Approximate top-``k`` items ``(item, count)`` with per-partition Misra-Gries summaries."""
-    summaries = items.select(F.col(item).alias("item")).mapInPandas(_misra_gries(capacity), "item string, count long")
-    merged = summaries.groupBy("item").agg(F.sum("count").alias("count"))
-    return top_k(merged, [F.col("count").desc(), F.col("item").asc()], k).withColumnRenamed("item", item)
