@@ -6,12 +6,13 @@ position minus item position).  So shared q-grams are counted per item in bands
 of diagonals that overlap by half; only bands that reach the bound are aligned,
 within the band, to learn the exact number of edits.
 
-Every document is searched in one pass over the table.  Items go to the tasks in
-blocks of bounded size, one pass for each block.
+Items go to the tasks in blocks of bounded size.  Each block is searched by a job of
+its own, so neither the driver nor a task ever holds more than one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -20,11 +21,11 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weft.llm.tables import small_batches
+from weft.llm.tables import small_batches, stored
 from weft.llm.words import chunks, mix
 
-Q = 12
-EDIT_SHARE = 0.06
+Q = 8
+EDIT_SHARE = 0.1
 #: Characters of benchmark items that a task holds at once.
 BLOCK_CHARS = 4_000_000
 
@@ -52,15 +53,14 @@ def _codes(text: str) -> np.ndarray:
 
 
 def _qgrams(codes: np.ndarray) -> np.ndarray:
-    """Hash of the Q characters from each position on, put together from runs of 4 and 8."""
+    """Hash of the Q characters from each position on, put together from runs of 2 and 4."""
     if len(codes) < Q:
         return np.empty(0, np.uint64)
     one = np.where((codes >= 9) & (codes <= 13), 32, codes).astype(np.uint64) + np.uint64(1)
     power = lambda n: np.uint64(pow(int(_BASE), n, 2**64))
     two = one[:-1] * power(1) + one[1:]
     four = two[:-2] * power(2) + two[2:]
-    eight = four[:-4] * power(4) + four[4:]
-    return mix(eight[:-4] * power(4) + four[8:])
+    return mix(four[:-4] * power(4) + four[4:])
 
 
 def edit_budget(length: int, share: float = EDIT_SHARE) -> int:
@@ -68,8 +68,11 @@ def edit_budget(length: int, share: float = EDIT_SHARE) -> int:
     return max(0, min(int(length * share), (length - Q) // Q))
 
 
-def banded_alignment(item: np.ndarray, text: np.ndarray, low: int, high: int) -> tuple[int, int, int]:
-    """Fewest edits that turn ``item`` into a part of ``text`` on diagonals ``low`` to ``high``, with that part's start and end."""
+def banded_alignment(item: np.ndarray, text: np.ndarray, low: int, high: int, most: int) -> tuple[int, int, int] | None:
+    """Fewest edits that turn ``item`` into a part of ``text`` on diagonals ``low`` to ``high``, with that part's start and end.
+
+    None if that takes more than ``most`` edits, which mostly shows long before the item's end.
+    """
     width = high - low + 1
     slots = np.arange(width)
     inside = (slots + low >= 0) & (slots + low <= len(text))
@@ -77,18 +80,21 @@ def banded_alignment(item: np.ndarray, text: np.ndarray, low: int, high: int) ->
     start = slots + low
     padded = np.concatenate((np.zeros(max(0, -low), np.uint32), text, np.zeros(max(0, high + len(item) - len(text)) + 1, np.uint32)))
     shift = low + max(0, -low)
+    skip, after = np.full(width, len(item) + 1), np.zeros(width, start.dtype)
     for j, c in enumerate(item):
+        if j % 8 == 0 and cost.min() > most:
+            return None
         step = cost + (padded[shift + j : shift + j + width] != c)
-        skip = np.append(cost[1:] + 1, len(item) + 1)
+        skip[:-1], after[:-1] = cost[1:] + 1, start[1:]
         take = skip < step
-        step, start = np.where(take, skip, step), np.where(take, np.append(start[1:], 0), start)
+        step, start = np.where(take, skip, step), np.where(take, after, start)
         best = np.minimum.accumulate(step - slots)
         source = np.maximum.accumulate(np.where(step - slots == best, slots, 0))
         cost, start = best + slots, start[source]
     end = slots + low + len(item)
     cost = np.where((end >= 0) & (end <= len(text)), cost, len(item) + 1)
     k = int(np.argmin(cost))
-    return int(cost[k]), int(start[k]), int(end[k])
+    return (int(cost[k]), int(start[k]), int(end[k])) if cost[k] <= most else None
 
 
 class LeakIndex:
@@ -158,10 +164,11 @@ class LeakIndex:
         region = text[begin : max(0, high + len(item) + k)].translate(_BLANKS)
         exact = region.find(item)
         if exact >= 0:
-            edits, start, end = 0, exact, exact + len(item)
+            match = 0, exact, exact + len(item)
         else:
-            edits, start, end = banded_alignment(_codes(item), _codes(region), low - k - begin, high + k - begin)
-        if edits <= k:
+            match = banded_alignment(_codes(item), _codes(region), low - k - begin, high + k - begin, k)
+        if match:
+            edits, start, end = match
             out[at + t].append((self.ids[i], begin + start, begin + end, edits))
 
 
@@ -178,33 +185,37 @@ def _searcher(index: Broadcast):
     return search
 
 
-def leaks_in(text: str, benchmark: DataFrame) -> Column:
-    """Matches of benchmark items in the column ``text``: an array of ``(item_id, start, end, edits)``."""
-    small_batches(benchmark.sparkSession)
+def _searches(benchmark: DataFrame) -> Iterator[Column]:
+    """For each block of benchmark items the matches in the column ``text``: an array of ``(item_id, start, end, edits)``.
+
+    Run the search of one block before asking for the next.
+    """
+    spark = benchmark.sparkSession
+    small_batches(spark)
     items = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("long"), "text").distinct()
     blocks = int((items.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS) + 1
-    found = []
     for b in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == b).toLocalIterator()
-        index = benchmark.sparkSession.sparkContext.broadcast(LeakIndex(sorted((r.item_id, r.text) for r in rows)))
-        found.append(_searcher(index)(F.col(text)))
-    return reduce(lambda a, b: F.concat(a, b), found)
+        yield _searcher(spark.sparkContext.broadcast(LeakIndex(sorted((r.item_id, r.text) for r in rows))))(F.col("text"))
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Where documents contain benchmark items: rows ``(doc_id, item_id, start, end, edits)``.
 
-    An item matches when a part of the text differs from it by at most 6 % of
+    An item matches when a part of the text differs from it by at most 10 % of
     its characters in edits, upper case and kinds of blanks aside.  ``start`` and
     ``end`` count characters of the text, the end exclusive.
 
-    Items under twelve characters say too little and are ignored, as are null items
+    Items under eight characters say too little and are ignored, as are null items
     and texts; repeated items count once, repeated documents each.  Empty tables
     give no rows.
     """
-    return docs.select("doc_id", F.explode(leaks_in("text", benchmark)).alias("leak")).select("doc_id", "leak.*")
+    found = [stored(docs.select("doc_id", F.explode(leaks).alias("leak")).select("doc_id", "leak.*"), "leaks") for leaks in _searches(benchmark)]
+    return reduce(DataFrame.unionAll, found)
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that contain no benchmark item, unchanged."""
-    return docs.where(F.size(leaks_in("text", benchmark)) == 0)
+    """The documents that contain no benchmark item, unchanged; those with a null or empty text stay."""
+    for leaks in _searches(benchmark):
+        docs = stored(docs.where(F.size(leaks) == 0), "no-leaks")
+    return docs
