@@ -188,7 +188,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 
     At most ``SAMPLE_PER_CLASS`` documents of each class are read, chosen by a hash
     of their ids.  Null labels, ids and texts are ignored; without labels of both
-    classes the lexicon is empty and all scores are low.
+    classes the lexicon is empty and all scores are low.  Scores allow for how common
+    toxic documents are among all labelled ones, not only in the sample.
     """
     known = labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     some = [known.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_PER_CLASS) for k in (0, 1)]
@@ -206,6 +207,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 
     rows = sample.mapInPandas(features, "a double, b double, c double, d double, e double, toxic int").toPandas().to_numpy(float)
     model.fit(rows[:, :-1], rows[:, -1])
+    # The sample holds a larger share of the rarer class: put the real odds back.
+    labelled = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
+    model.weights[0] += np.log(max(labelled[1], SAMPLE_PER_CLASS) / max(labelled[0], SAMPLE_PER_CLASS))
     return model
 
 
