@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from weft.llm import benchmark_leaks, line_runs, near_duplicates, packing, toxicity
+from weft.llm import benchmark_leaks, line_runs, near_duplicates, packing, token_files, toxicity
 from weft.llm.words import occurrences, shingles
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, rank string"
@@ -117,6 +117,61 @@ def test_benchmark_items_are_found_with_edits(spark):
     assert benchmark_leaks.benchmark_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def fewest_edits(item: str, text: str) -> int:
+    """Edits between ``item`` and the part of ``text`` most like it, by the plain recurrence."""
+    row = [0] * (len(text) + 1)
+    for i, c in enumerate(item, 1):
+        new = [i]
+        for j, d in enumerate(text, 1):
+            new.append(min(row[j] + 1, new[-1] + 1, row[j - 1] + (c != d)))
+        row = new
+    return min(row)
+
+
+def test_altered_items_are_found_as_plain_edit_distance_says():
+    rng, seen = random.Random(4), set()
+    items = [" ".join(words(50 + i, 14)) for i in range(6)]
+    index = benchmark_leaks.LeakIndex(list(enumerate(items)))
+    for case in range(60):
+        i = case % len(items)
+        letters = list(items[i])
+        for _ in range(rng.randint(0, len(letters) // 7)):
+            at = rng.randrange(len(letters))
+            letters[at : at + rng.randint(0, 1)] = rng.choice(["", "x", "q"])
+        text = " ".join(words(case, 8)) + " " + "".join(letters) + " " + " ".join(words(case + 99, 8))
+        edits = fewest_edits(items[i], text)
+        allowed = edits <= benchmark_leaks.edit_budget(len(items[i]))
+        assert [m[3] for m in index.search([text])[0] if m[0] == i] == [edits] * allowed
+        seen.add(allowed)
+    assert seen == {True, False}
+
+
+@pytest.mark.parametrize("exchanged", [1, 2])
+def test_items_with_exchanged_words_are_found(exchanged):
+    for seed in range(20):
+        item = words(300 + seed, 30)
+        altered = list(item)
+        for n in range(exchanged):
+            altered[7 + 12 * n] = "other"
+        assert len(benchmark_leaks.LeakIndex([(1, " ".join(item))]).search([" ".join(altered)])[0]) == 1
+
+
+def test_items_in_many_blocks_are_all_found(spark, monkeypatch):
+    monkeypatch.setattr(benchmark_leaks, "BLOCK_CHARS", 300)
+    items = {i: " ".join(words(70 + i, 20)) for i in range(6)}
+    docs = table(spark, {i: f"before {t} behind" for i, t in items.items() if i != 4} | {9: "nothing of that kind"})
+    benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    assert sorted((r.doc_id, r.item_id) for r in benchmark_leaks.benchmark_leaks(docs, benchmark).collect()) == [(i, i) for i in (0, 1, 2, 3, 5)]
+    assert [r.doc_id for r in benchmark_leaks.without_leaks(docs, benchmark).collect()] == [9]
+
+
+def test_packing_fills_sequences():
+    rng = random.Random(3)
+    lengths = [rng.randint(50, 3000) for _ in range(3000)]
+    _, sizes = packing.best_fit(lengths)
+    assert sum(lengths) > 0.98 * sum(sizes)
+
+
 def test_packing_holds_every_token_once(spark):
     rng = random.Random(1)
     lengths = [(i % 200, rng.choice([0, 5, 300, 700, 9000, 20000])) for i in range(300)] + [(None, 7), (5, None), (6, -3)]
@@ -181,6 +236,15 @@ def test_toxicity_of_documents_not_learned_from(spark):
     assert toxicity.train_toxicity(docs, labels.limit(0)).score(["anything", None]).max() < 0.5
 
 
+def test_scores_allow_for_how_common_toxic_documents_are(spark, monkeypatch):
+    # Made-up documents: a tenth is abusive, mostly in an invented word that some clean ones use too.
+    monkeypatch.setattr(toxicity, "SAMPLE_PER_CLASS", 90)
+    texts = {i: " ".join(words(i, 20) + ["zogrumble"] * (i % 100 != 0 if i % 10 == 0 else i % 50 == 1)) for i in range(1000)}
+    labels = spark.createDataFrame([(i, int(i % 10 == 0)) for i in texts], "doc_id long, toxic int")
+    scores = toxicity.train_toxicity(table(spark, texts), labels).score(list(texts.values()))
+    assert 0.06 < scores.mean() < 0.14
+
+
 def test_pipeline_stages_keep_clean_documents(spark, scratch):
     texts, labels = corpus(spark)
     clean = {i: t for i, t in texts.items() if i % 5}
@@ -191,6 +255,8 @@ def test_pipeline_stages_keep_clean_documents(spark, scratch):
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
     rows = corpus_pipeline.run(spark, scratch).collect()
     assert {r.doc_id for r in rows} == {*clean, 402, 403}
+    in_files = {r.doc_id: r.n_tokens for r in token_files.token_file_index(spark, rows[0].token_files).collect()}
+    assert {r.doc_id: r.n_tokens for r in rows} == in_files
 
 
 def test_pipeline_stages_take_odd_rows_and_column_names(spark, scratch):

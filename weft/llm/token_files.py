@@ -252,3 +252,8 @@ def token_file_index(spark: SparkSession, path: str) -> DataFrame:
     return read_token_files(spark, path).select("doc_ids", "lengths", "first", "payload").mapInPandas(
         _documents, "doc_id long, start long, n_tokens long, ids_crc32 long"
     )
+
+
+def token_file_lengths(spark: SparkSession, path: str) -> DataFrame:
+    """Per document of token files: ``(doc_id, n_tokens)``, the end id included, without reading the ids."""
+    return spark.read.schema(_FILES).parquet(path).select(F.inline(F.arrays_zip("doc_ids", "lengths"))).toDF("doc_id", "n_tokens")
