@@ -126,6 +126,22 @@ def align_on_key(series: Sequence[DataFrame], key: str, how: str = "inner") -> D
     return reduce(lambda a, b: a.join(b, key, how), series)
 
 
+def fill_forward(df: DataFrame, key: str, order: str, span: str, value: str) -> DataFrame:
+    """``df`` with each null ``value`` replaced by the latest one before it among the rows of its ``key``, by ``order``.
+
+    ``span`` names a column that rises with ``order`` and cuts it into parts of limited
+    size.  Every part is filled by itself, and only its last value goes on to later
+    parts, so a key that holds much of the table is spread over many tasks.  ``value``
+    stays null before the first one.  Keys are not null, and no two rows share key and order.
+    """
+    so_far = Window.partitionBy(key, span).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    filled = df.withColumn(value, F.last(value, ignorenulls=True).over(so_far))
+    ends = df.groupBy(key, span).agg(F.max(F.when(F.col(value).isNotNull(), F.struct(order, value))).alias("_end"))
+    before = Window.partitionBy(key).orderBy(span).rowsBetween(Window.unboundedPreceding, -1)
+    ends = ends.select(key, span, F.last("_end", ignorenulls=True).over(before)[value].alias("_before"))
+    return filled.join(ends, [key, span]).withColumn(value, F.coalesce(value, "_before")).select(df.columns)
+
+
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column], columns: Sequence[str] | None = None) -> DataFrame:
     """One row per key: the row that sorts first by ``order`` (nulls first).
 

@@ -364,3 +364,24 @@ def dividends_next_trading_day(spark: SparkSession, base_dir: str) -> DataFrame:
     symbol = F.upper(F.trim("symbol")).alias("symbol")
     closes = _latest_values(read_table(spark, base_dir, "stock_quotes").withColumn("symbol", symbol), "price_close")
     return next_value(read_table(spark, base_dir, "stock_dividends").select(symbol, "ymd", "dividend"), closes, "price_close")
+
+
+MARKET_INDEX_SQL = """
+WITH q AS (SELECT upper(trim(symbol, ' ')) AS symbol, ymd, price_adj_close AS price FROM stock_quotes
+           WHERE price_adj_close > 0 AND isfinite(price_adj_close)
+           QUALIFY row_number() OVER (PARTITION BY upper(trim(symbol, ' ')), ymd ORDER BY ingested_at DESC NULLS LAST, price_adj_close) = 1),
+r AS (SELECT ymd, price / lag(price) OVER (PARTITION BY symbol ORDER BY ymd) - 1 AS r FROM q),
+d AS (SELECT ymd, count(*) AS symbols, avg(r) AS mean FROM r WHERE r IS NOT NULL GROUP BY 1)
+SELECT ymd, symbols, 100 * product(1 + mean) OVER (ORDER BY ymd) AS index_level FROM d
+"""
+
+
+def market_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Growth of 100 dollars that are spread evenly over all traded symbols each day.
+
+    Only one row for each trading day of the market goes through the last, ordered step.
+    """
+    quotes = read_table(spark, base_dir, "stock_quotes").where("price_adj_close > 0 and price_adj_close < double('infinity')")
+    prices = _latest_values(quotes.withColumn("symbol", F.upper(F.trim("symbol"))), "price_adj_close")
+    days = daily_growth(prices, "price_adj_close").groupBy("ymd").agg(F.count(F.lit(1)).alias("symbols"), F.avg("growth").alias("growth"))
+    return days.select("ymd", "symbols", (100 * F.product("growth").over(Window.orderBy("ymd"))).alias("index_level"))
