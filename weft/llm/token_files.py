@@ -207,6 +207,27 @@ def _segments(tokenizer_path: str):
     return write
 
 
+def _lengths(tokenizer_path: str):
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        encoder = text_encoder(tokenizer_path)
+        for batch in batches:
+            texts = [t or "" for t in batch["text"]]
+            for part in chunks(texts, SEGMENT_CHARS):
+                yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[part], "n_tokens": encoder.encode(texts[part])[1]})
+
+    return count
+
+
+def encoded_lengths(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+    """``(doc_id, n_tokens)`` of every document as token files of ``docs`` store it, the end id included.
+
+    Nothing is shuffled or written.  Null texts and ids and ``tokenizer_path`` are as for ``write_token_files``.
+    """
+    tokenizer_path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    small_batches(docs.sparkSession)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(_lengths(tokenizer_path), "doc_id long, n_tokens long")
+
+
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str | None = None) -> None:
     """Encode every text, add the end id, and write the ids to ``path`` in ascending order of ``doc_id``.
 
@@ -252,8 +273,3 @@ def token_file_index(spark: SparkSession, path: str) -> DataFrame:
     return read_token_files(spark, path).select("doc_ids", "lengths", "first", "payload").mapInPandas(
         _documents, "doc_id long, start long, n_tokens long, ids_crc32 long"
     )
-
-
-def token_file_lengths(spark: SparkSession, path: str) -> DataFrame:
-    """Per document of token files: ``(doc_id, n_tokens)``, the end id included, without reading the ids."""
-    return spark.read.schema(_FILES).parquet(path).select(F.inline(F.arrays_zip("doc_ids", "lengths"))).toDF("doc_id", "n_tokens")
