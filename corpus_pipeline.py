@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from weft.llm import benchmark_leaks, line_runs, near_duplicates, packing, toxicity
 from weft.llm.jobs import held_out
 from weft.llm.tables import stored
-from weft.llm.token_files import token_file_lengths, write_token_files
-from weft.session import new_output_dir, read_table
+from weft.llm.token_files import encoded_lengths
+from weft.session import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -46,10 +46,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """What is left, written to token files and packed into training sequences; ``token_files`` names the folder."""
-    path = new_output_dir(spark, "token-files")
-    write_token_files(docs, path)
-    return packing.pack_sequences(token_file_lengths(spark, path)).withColumn("token_files", F.lit(path))
+    """What is left, packed into training sequences by the lengths that its token files have."""
+    return packing.pack_sequences(encoded_lengths(docs))
 
 
 STAGES = [
