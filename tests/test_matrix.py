@@ -179,6 +179,16 @@ def test_pairs_exactly_at_the_threshold_are_found(spark, threshold, shared, size
     assert [(r.a, r.b, r.shared) for r in found] == [(1, 2, shared)]
 
 
+def test_only_sets_that_can_reach_the_threshold_are_compared(spark, monkeypatch):
+    # Everyone follows 0 and one account of their own, so all share a column, but none are alike.
+    cells = [(r, c) for r in range(200) for c in (0, 1000 + r)] + [(500, 0), (501, 0), (502, 7), (502, 8), (503, 7), (503, 8)]
+    compared, score = [], sim._scored
+    monkeypatch.setattr(sim, "_scored", lambda pairs, *args: compared.append(pairs.count()) or score(pairs, *args))
+    found = {(r.a, r.b): (r.shared, r.similarity) for r in sim.jaccard_at_least(spark.createDataFrame(cells, "row long, col long"), 0.5).collect()}
+    assert found == {(r, s): (1, 0.5) for r in range(200) for s in (500, 501)} | {(500, 501): (1, 1.0), (502, 503): (2, 1.0)}
+    assert compared == [1]
+
+
 @pytest.mark.parametrize("hub", [True, False])
 @pytest.mark.parametrize("symmetric", [True, False])
 def test_rows_shuffled_for_a_product(spark, monkeypatch, hub, symmetric):
