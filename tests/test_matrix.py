@@ -189,6 +189,14 @@ def test_only_sets_that_can_reach_the_threshold_are_compared(spark, monkeypatch)
     assert compared == [1]
 
 
+def test_minhash_compares_each_pair_once(spark, monkeypatch):
+    cells = [(r, c) for r in range(30) for c in range(5)] + [(r, c) for r in range(30, 40) for c in range(6)]
+    compared, score = [], sim._scored
+    monkeypatch.setattr(sim, "_scored", lambda pairs, *args: compared.extend(pairs.select("a", "b").collect()) or score(pairs, *args))
+    found = sim.minhash_pairs(spark.createDataFrame(cells, "row long, col long"), 0.6).count()
+    assert found == len(compared) == len(set(compared)) == 40 * 39 // 2
+
+
 @pytest.mark.parametrize("hub", [True, False])
 @pytest.mark.parametrize("symmetric", [True, False])
 def test_rows_shuffled_for_a_product(spark, monkeypatch, hub, symmetric):
