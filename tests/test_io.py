@@ -103,3 +103,14 @@ def test_escaped_text_reads_back_unchanged(spark, scratch):
     read = publish_tsv(df, "escaped", f"{scratch}/out", escape=True)
     assert read.columns == df.columns and sorted(read.collect()) == sorted(df.collect())
     assert all(line.value.count("\t") == 2 for line in spark.read.text(f"{scratch}/out").collect())
+
+
+def test_similarities_of_users_are_written_compressed(spark, tmp_path):
+    from weft.plans.similarity_jobs import jaccard_similarity
+
+    edges = [(user, account, 1.0) for user in range(40) for account in (1, 2)]
+    spark.createDataFrame(edges, "user1 long, user2 long, rel double").write.parquet(str(tmp_path / "follow_edges.parquet"))
+    found = jaccard_similarity(spark, str(tmp_path), str(tmp_path / "out"))
+    assert {tuple(r) for r in found.collect()} == {(a, b, 1.0) for a in range(40) for b in range(40)}
+    written = sum(f.stat().st_size for f in (tmp_path / "out").glob("part-*"))
+    assert written < found.count() * len("10\t10\t1.0\n") / 3
