@@ -1,10 +1,14 @@
-"""Comparing all rows in blocks: sums over runs."""
+"""Comparing all rows in blocks: sums over runs, and the nearest rows against brute force."""
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
+import pytest
 
 from weft.operators import row_blocks
+from weft.operators.similarity import jaccard_nearest
 
 
 def test_sums_over_runs_of_any_length():
@@ -19,3 +23,19 @@ def test_sums_over_runs_of_any_length():
 def test_numbers_follow_the_order_of_values(spark):
     names = spark.createDataFrame([(x,) for x in ["b", "Z", "a", "é", "a", None, "ab"]], "name string")
     assert {r.name: r.at for r in row_blocks.numbered(names, "name", "at").collect()} == {"Z": 0, "a": 1, "ab": 2, "b": 3, "é": 4}
+
+
+@pytest.mark.parametrize("rows_per_task, wide", [(250_000, 2_000), (60, 3)])
+def test_nearest_rows_equal_brute_force(spark, monkeypatch, rows_per_task, wide):
+    monkeypatch.setattr(row_blocks, "WIDE_ROW", wide)
+    monkeypatch.setattr(row_blocks, "PACKED_ROWS", 30)
+    rnd = random.Random(4)
+    # Most share a hub, so many are equally similar; some share nothing.
+    sets = {f"u{i}": {str(x) for x in rnd.sample(range(40), rnd.randint(0, 5))} | ({"hub"} if i % 4 else {f"own {i}"}) for i in range(150)}
+    want = set()
+    for a, x in sets.items():
+        others = sorted((-len(x & y) / len(x | y), b) for b, y in sets.items() if a != b and x & y)
+        want |= {(a, b, -s, rank) for rank, (s, b) in enumerate(others[:3], 1)}
+    cells = spark.createDataFrame([(a, c) for a, x in sets.items() for c in x] * 2, "row string, col string")
+    assert {tuple(r) for r in jaccard_nearest(cells, 3, rows_per_task).collect()} == want
+    assert jaccard_nearest(cells.limit(0), 3).count() == 0
