@@ -111,7 +111,7 @@ def test_pairs_of_a_product_are_never_shuffled(spark):
     assert "Exchange" not in plan[: plan.index("explode(rs")]
 
 
-@pytest.mark.parametrize("all_pairs", [sim.jaccard_all])
+@pytest.mark.parametrize("all_pairs", [sim.jaccard_all, mx.gram])
 def test_all_pairs_take_no_shuffled_copies_of_rows(spark, all_pairs):
     plan = all_pairs(random_sets(spark).withColumn("val", F.lit(1.0)))._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
