@@ -104,6 +104,15 @@ def test_repeated_runs_equal_trying_all_runs(spark, seed):
         assert result[i].removed_lines == sum(g[0] == i for g in gone)
 
 
+def test_a_filter_on_shortened_texts_does_not_shorten_them_twice(spark, capsys):
+    shared = " ".join(words(31, 60))
+    docs = table(spark, {1: shared, 2: shared + "\nown words", 3: shared})
+    kept = line_runs.without_repeated_runs(docs).where("text <> ''")
+    kept.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython [_without_lines") == 1
+    assert {r.doc_id: r.text for r in kept.collect()} == {1: shared, 2: "own words"}
+
+
 def test_benchmark_items_are_found_with_edits(spark):
     item, other = " ".join(words(5, 40)), " ".join(words(6, 40))
     edited = item[:50] + "x" + item[52:120] + item[122:]

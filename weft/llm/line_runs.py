@@ -116,7 +116,6 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     return places.join(lines.select("doc_key", "place", "line").distinct(), ["doc_key", "place"]).select("doc_key", "line")
 
 
-@F.pandas_udf(StringType())
 def _without_lines(text: pd.Series, removed: pd.Series) -> pd.Series:
     def kept(t: str | None, numbers: np.ndarray | None) -> str | None:
         if numbers is None:
@@ -127,6 +126,10 @@ def _without_lines(text: pd.Series, removed: pd.Series) -> pd.Series:
     return pd.Series([kept(t, r) for t, r in zip(text, removed)], dtype=object)
 
 
+#: Called non-deterministic so that a filter on the shortened text doesn't compute it a second time, in a second Python process.
+_shortened = F.pandas_udf(_without_lines, StringType()).asNondeterministic()
+
+
 def without_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS, count_as: str = "removed_lines") -> DataFrame:
     """Delete every later copy of a run of lines that documents share, keeping the first.
 
@@ -145,7 +148,7 @@ def without_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS, count_as:
     touched, whole = apart(keyed, F.col("doc_key"), removed.select("doc_key"))
     # Stored first, so that no task needs two Python processes at once.
     touched = stored(touched, "touched").join(removed, "doc_key", "left")
-    text = _without_lines("row.text", "gone").alias("text")
+    text = _shortened("row.text", "gone").alias("text")
     count = F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).cast("long").alias("count")
     both = touched.select("row", text, count).union(whole.select("row", "row.text", F.lit(0).cast("long")))
     others = [F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns if c != count_as]
