@@ -195,6 +195,17 @@ def test_only_sets_that_can_reach_the_threshold_are_compared(spark, monkeypatch)
     assert compared == [1]
 
 
+def test_unlike_sets_that_share_rare_columns_are_not_compared(spark, monkeypatch):
+    rnd = random.Random(8)
+    sets = {r: set(rnd.sample(range(60), 20)) for r in range(80)}
+    sets[100], sets[101] = set(range(20)), set(range(19)) | {70}
+    compared, score = [], sim._scored
+    monkeypatch.setattr(sim, "_scored", lambda pairs, *args: compared.append(pairs.count()) or score(pairs, *args))
+    cells = spark.createDataFrame([(r, c) for r, own in sets.items() for c in own], "row long, col long")
+    assert [(r.a, r.b, r.shared) for r in sim.jaccard_at_least(cells, 0.8).collect()] == [(100, 101, 19)]
+    assert compared == [1]
+
+
 def test_minhash_compares_each_pair_once(spark, monkeypatch):
     cells = [(r, c) for r in range(30) for c in range(5)] + [(r, c) for r in range(30, 40) for c in range(6)]
     compared, score = [], sim._scored
